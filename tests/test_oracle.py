@@ -37,6 +37,12 @@ CASES = [
     ("monthly_summary", reports.monthly_summary, reports.MONTHLY_SUMMARY_SQL, False),
     ("region_monthly_stats", reports.region_monthly_stats, reports.REGION_MONTHLY_STATS_SQL,
      False),
+    ("assign_regions", regions.point_region_pairs, regions.ASSIGN_REGIONS_SQL, False),
+    ("label_events_keep_unmatched", regions.label_points_keep_unmatched,
+     regions.LABEL_EVENTS_KEEP_UNMATCHED_SQL, False),
+    ("unassigned_events", regions.unassigned_points, regions.UNASSIGNED_EVENTS_SQL, False),
+    ("assignment_audit", regions.assignment_audit, regions.ASSIGNMENT_AUDIT_SQL, False),
+    ("region_centroids", regions.region_centroids, regions.REGION_CENTROIDS_SQL, False),
     ("choropleth_classes", regions.region_count_classes, regions.CHOROPLETH_CLASSES_SQL, False),
     ("remaining_region_classes", regions.remaining_region_classes,
      regions.REMAINING_REGION_CLASSES_SQL, False),

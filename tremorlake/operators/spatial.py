@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geometry import ring_edges
 
 DEFAULT_BAND_HEIGHT = 0.02
+# Width in degrees of the longitude cells that split each band.
+DEFAULT_CELL_WIDTH = 0.1
 # Largest band index (in edge entries) that is broadcast; beyond it the
 # index is shuffle-joined on the band and adaptive execution splits hot bands.
 MAX_BROADCAST_EDGES = 2_000_000
@@ -31,42 +33,81 @@ def band_of(lat: Column, band_height: float) -> Column:
     return F.floor(lat / F.lit(band_height)).cast("long")
 
 
-def band_index(polygons: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
-    """One row per latitude band: ``_band`` and the array of edges meeting it."""
+def band_index(polygons: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT,
+               cell_width: float = DEFAULT_CELL_WIDTH) -> DataFrame:
+    """One row per (latitude band, longitude cell): the edges a point there must test.
+
+    Each polygon's edges are grouped by the bands they meet; the polygon's
+    longitude extent within that band decides which cells list them. A point
+    in a cell outside that extent cannot be inside the polygon, so it never
+    sees those edges. A point inside the extent sees every edge of the
+    polygon in its band, which is what the +x ray needs.
+    """
     edges = polygons.select("poly_id", "name", F.explode(ring_edges(F.col("ring"))).alias("e"))
     e = F.col("e")
     lo = band_of(F.least(e["y1"], e["y2"]), band_height)
     hi = band_of(F.greatest(e["y1"], e["y2"]), band_height)
     entries = edges.select(
+        "poly_id", "name",
         F.explode(F.sequence(lo, hi)).alias("_band"),
         F.struct(F.col("name"), F.col("poly_id"), e["x1"].alias("x1"), e["y1"].alias("y1"),
-                 e["x2"].alias("x2"), e["y2"].alias("y2")).alias("edge"))
-    return entries.groupBy("_band").agg(F.collect_list("edge").alias("_edges"))
+                 e["x2"].alias("x2"), e["y2"].alias("y2")).alias("edge"),
+        F.least(e["x1"], e["x2"]).alias("x_lo"), F.greatest(e["x1"], e["x2"]).alias("x_hi"))
+    per_polygon = (entries.groupBy("_band", "poly_id")
+                   .agg(F.collect_list("edge").alias("edges"),
+                        F.min("x_lo").alias("x_lo"), F.max("x_hi").alias("x_hi")))
+    cells = per_polygon.select(
+        "_band", "edges",
+        F.explode(F.sequence(cell_of(F.col("x_lo"), cell_width),
+                             cell_of(F.col("x_hi"), cell_width))).alias("_cell"))
+    return (cells.groupBy("_band", "_cell")
+            .agg(F.flatten(F.collect_list("edges")).alias("_edges")))
 
 
-def _containing(edges: Column, x: Column, y: Column) -> Column:
-    """Sorted ``struct(name, poly_id)`` of the polygons strictly containing (x, y)."""
+def cell_of(lon: Column, cell_width: float) -> Column:
+    return F.floor(lon / F.lit(cell_width)).cast("long")
 
-    def cross(e: Column) -> Column:
-        c = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
-        return ((e["y1"] > y) != (e["y2"] > y)) & ((c > 0) == (e["y2"] > e["y1"]))
 
-    def touch(e: Column) -> Column:
+def _edge_hits(edges: Column, x: Column, y: Column) -> Column:
+    """Edges the +x ray from (x, y) crosses or that (x, y) lies on, one pass over the band.
+
+    Returns ``array<struct<name, poly_id, touch>>``; ``touch`` marks a point
+    on the edge. Null coordinates hit nothing.
+    """
+
+    def with_side(e: Column) -> Column:
         c = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
-        return ((c == 0)
-                & (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
-                & (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"])))
+        return F.struct(e["name"].alias("name"), e["poly_id"].alias("poly_id"),
+                        e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"),
+                        e["y2"].alias("y2"), c.alias("c"))
+
+    def crosses(h: Column) -> Column:
+        return ((h["y1"] > y) != (h["y2"] > y)) & ((h["c"] > 0) == (h["y2"] > h["y1"]))
 
-    def key(e: Column) -> Column:
-        return F.struct(e["name"].alias("name"), e["poly_id"].alias("poly_id"))
+    def touches(h: Column) -> Column:
+        return ((h["c"] == 0)
+                & (x >= F.least(h["x1"], h["x2"])) & (x <= F.greatest(h["x1"], h["x2"]))
+                & (y >= F.least(h["y1"], h["y2"])) & (y <= F.greatest(h["y1"], h["y2"])))
 
-    crossed = F.transform(F.filter(edges, cross), key)
+    sided = F.transform(edges, with_side)
+    hits = F.transform(F.filter(sided, lambda h: crosses(h) | touches(h)),
+                       lambda h: F.struct(h["name"].alias("name"), h["poly_id"].alias("poly_id"),
+                                          touches(h).alias("touch")))
+    empty = F.filter(hits, lambda h: F.lit(False))
+    return F.when(x.isNull() | y.isNull(), empty).otherwise(hits)
+
+
+def _containing(hits: Column) -> Column:
+    """Sorted ``struct(name, poly_id)`` of polygons crossed an odd number of times, untouched."""
+
+    def key(h: Column) -> Column:
+        return F.struct(h["name"].alias("name"), h["poly_id"].alias("poly_id"))
+
+    crossed = F.transform(F.filter(hits, lambda h: ~h["touch"]), key)
     odd = F.filter(F.array_distinct(crossed),
                    lambda p: F.size(F.filter(crossed, lambda q: q == p)) % 2 == 1)
-    touched = F.array_distinct(F.transform(F.filter(edges, touch), key))
-    inside = F.array_sort(F.array_except(odd, touched))
-    empty = F.array().cast("array<struct<name:string,poly_id:bigint>>")
-    return F.when(x.isNull() | y.isNull() | edges.isNull(), empty).otherwise(inside)
+    touched = F.array_distinct(F.transform(F.filter(hits, lambda h: h["touch"]), key))
+    return F.array_sort(F.array_except(odd, touched))
 
 
 def _should_broadcast(index: DataFrame) -> bool:
@@ -76,23 +117,31 @@ def _should_broadcast(index: DataFrame) -> bool:
 
 
 def label_points(points: DataFrame, polygons: DataFrame, lon: str = "lon", lat: str = "lat",
-                 band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                 band_height: float = DEFAULT_BAND_HEIGHT,
+                 cell_width: float = DEFAULT_CELL_WIDTH) -> DataFrame:
     """Add ``regions`` (containing polygons, by name), ``n_regions`` and ``region``.
 
     ``region`` is the smallest containing name in code-point order, null when
     no polygon contains the point. Every input row is kept.
     """
-    index = band_index(polygons, band_height)
+    index = band_index(polygons, band_height, cell_width)
     if _should_broadcast(index):
         index = F.broadcast(index)
-    keyed = points.withColumn("_band", band_of(F.col(lat), band_height))
-    joined = keyed.join(index, "_band", "left")
-    inside = _containing(F.col("_edges"), F.col(lon), F.col(lat))
-    return (joined
-            .withColumn("regions", inside)
+    keyed = (points.withColumn("_band", band_of(F.col(lat), band_height))
+             .withColumn("_cell", cell_of(F.col(lon), cell_width)))
+    joined = keyed.join(index, ["_band", "_cell"], "left")
+    hits = F.coalesce(_edge_hits(F.col("_edges"), F.col(lon), F.col(lat)),
+                      F.array().cast("array<struct<name:string,poly_id:bigint,touch:boolean>>"))
+    with_hits = joined.withColumn("_hits", hits).drop("_band", "_cell", "_edges")
+    regions = _containing(F.col("_hits"))
+    label = F.struct(regions.alias("regions"))
+    # The label is expanded by a generator: filters on its columns then stay
+    # above it instead of being pushed below and evaluating the test again.
+    cols = [c for c in with_hits.columns if c != "_hits"]
+    return (with_hits
+            .select(*cols, F.inline(F.array(label)))
             .withColumn("n_regions", F.size("regions").cast("int"))
-            .withColumn("region", F.get(F.col("regions"), 0)["name"])
-            .drop("_band", "_edges"))
+            .withColumn("region", F.get(F.col("regions"), 0)["name"]))
 
 
 def assign_regions(points: DataFrame, polygons: DataFrame, how: str = "inner",
@@ -103,11 +152,11 @@ def assign_regions(points: DataFrame, polygons: DataFrame, how: str = "inner",
     """
     labelled = label_points(points.drop("region") if "region" in points.columns else points,
                             polygons, band_height=band_height)
-    explode = F.explode_outer if how == "left" else F.explode
     cols = [c for c in labelled.columns if c not in ("regions", "n_regions", "region")]
-    return (labelled
-            .select(*cols, explode("regions").alias("_r"))
-            .select(*cols, F.col("_r.name").alias("region")))
+    pairs = (labelled
+             .select(*cols, F.explode_outer("regions").alias("_r"))
+             .select(*cols, F.col("_r.name").alias("region")))
+    return pairs if how == "left" else pairs.where(F.col("region").isNotNull())
 
 
 def label_smallest(points: DataFrame, polygons: DataFrame, keep_unmatched: bool,
@@ -120,11 +169,18 @@ def label_smallest(points: DataFrame, polygons: DataFrame, keep_unmatched: bool,
     return labelled.drop("regions", "n_regions")
 
 
-def event_points(quake: DataFrame, network: DataFrame) -> DataFrame:
-    """Distinct (catalog, id, lon, lat) of both stored catalogs."""
+def event_points(quake: DataFrame, network: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct (catalog, id, lon, lat) of both stored catalogs, spread for labelling.
+
+    The distinct combines repeats on the map side; the points are then
+    spread round-robin over ``partitions`` tasks (default: the cluster's
+    parallelism), because the containment test costs far more CPU per row
+    than the small rows suggest to adaptive partition coalescing.
+    """
     usgs = quake.select(F.lit("usgs").alias("catalog"), "id", "lon", "lat")
     prsn = network.select(F.lit("prsn").alias("catalog"), "id", "lon", "lat")
-    return usgs.unionByName(prsn).distinct()
+    n = partitions or quake.sparkSession.sparkContext.defaultParallelism
+    return usgs.unionByName(prsn).distinct().repartition(n)
 
 
 def unassigned_points(points: DataFrame, polygons: DataFrame) -> DataFrame:

@@ -20,6 +20,80 @@ def _polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return placemark_src.region_polygons(tables.region_placemarks(spark, data_dir))
 
 
+# Edges of every placemark ring and the (point, polygon) parity of crossings,
+# written as an edge table and a GROUP BY. Shared by the SQL checks below.
+_POINT_POLYGON_SQL = r"""
+WITH pts AS (
+  SELECT DISTINCT 'usgs' AS catalog, id, lon, lat FROM quake_events
+  UNION
+  SELECT DISTINCT 'prsn', id, lon, lat FROM network_events),
+poly AS (
+  SELECT row_number() OVER () AS pid, name,
+         string_split_regex(regexp_replace(coordinates, '^\s+|\s+$', '', 'g'), '\s+') AS toks
+  FROM region_placemarks),
+v AS (
+  SELECT pid, name, i, len(toks) AS n,
+         CAST(split_part(toks[i], ',', 1) AS DOUBLE) AS x,
+         CAST(split_part(toks[i], ',', 2) AS DOUBLE) AS y
+  FROM (SELECT pid, name, toks, unnest(range(1, len(toks) + 1)) AS i FROM poly)),
+e AS (
+  SELECT a.pid, a.name, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+  FROM v a JOIN v b ON a.pid = b.pid AND b.i = a.i % a.n + 1),
+hits AS (
+  SELECT p.catalog, p.id, p.lon, p.lat, e.pid, e.name,
+         (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) AS c,
+         e.x1, e.y1, e.x2, e.y2
+  FROM pts p JOIN e ON p.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+  WHERE p.lon IS NOT NULL),
+inside AS (
+  SELECT catalog, id, lon, lat, pid, name
+  FROM hits
+  GROUP BY catalog, id, lon, lat, pid, name
+  HAVING sum(CASE WHEN (y1 > lat) <> (y2 > lat) AND (c > 0) = (y2 > y1) THEN 1 ELSE 0 END) % 2 = 1
+     AND sum(CASE WHEN c = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2) THEN 1 ELSE 0 END) = 0),
+labels AS (
+  SELECT p.catalog, p.id, p.lon, p.lat, min(i.name) AS region,
+         CAST(count(i.pid) AS INTEGER) AS n_regions
+  FROM pts p LEFT JOIN inside i
+    ON p.catalog = i.catalog AND p.id IS NOT DISTINCT FROM i.id
+   AND p.lon IS NOT DISTINCT FROM i.lon AND p.lat IS NOT DISTINCT FROM i.lat
+  GROUP BY p.catalog, p.id, p.lon, p.lat)
+"""
+
+ASSIGN_REGIONS_SQL = _POINT_POLYGON_SQL + "SELECT catalog, id, lon, lat, name AS region FROM inside"
+LABEL_EVENTS_KEEP_UNMATCHED_SQL = _POINT_POLYGON_SQL + "SELECT * FROM labels"
+UNASSIGNED_EVENTS_SQL = _POINT_POLYGON_SQL + \
+    "SELECT catalog, id, lon, lat FROM labels WHERE n_regions = 0"
+ASSIGNMENT_AUDIT_SQL = _POINT_POLYGON_SQL + """
+SELECT catalog, id, lon, lat, n_regions,
+       CASE WHEN n_regions = 0 THEN 'none' ELSE 'several' END AS issue
+FROM labels WHERE n_regions <> 1
+"""
+
+# Shoelace centroid of each ring with the first vertex moved to the origin.
+REGION_CENTROIDS_SQL = r"""
+WITH poly AS (
+  SELECT row_number() OVER () AS pid, name,
+         string_split_regex(regexp_replace(coordinates, '^\s+|\s+$', '', 'g'), '\s+') AS toks
+  FROM region_placemarks),
+v AS (
+  SELECT pid, name, i, len(toks) AS n,
+         CAST(split_part(toks[i], ',', 1) AS DOUBLE) AS x,
+         CAST(split_part(toks[i], ',', 2) AS DOUBLE) AS y
+  FROM (SELECT pid, name, toks, unnest(range(1, len(toks) + 1)) AS i FROM poly)),
+o AS (SELECT pid, x AS x0, y AS y0 FROM v WHERE i = 1),
+e AS (
+  SELECT a.pid, a.name, a.x - o.x0 AS x1, a.y - o.y0 AS y1, b.x - o.x0 AS x2, b.y - o.y0 AS y2,
+         o.x0, o.y0
+  FROM v a JOIN v b ON a.pid = b.pid AND b.i = a.i % a.n + 1 JOIN o ON o.pid = a.pid),
+s AS (
+  SELECT pid, name, x0, y0, sum(x1 * y2 - x2 * y1) AS a2,
+         sum((x1 + x2) * (x1 * y2 - x2 * y1)) AS cx, sum((y1 + y2) * (x1 * y2 - x2 * y1)) AS cy
+  FROM e GROUP BY pid, name, x0, y0)
+SELECT name, cx / (3 * a2) + x0 AS lon, cy / (3 * a2) + y0 AS lat, abs(a2) / 2 AS area FROM s
+"""
+
+
 def point_region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct event point paired with each polygon strictly containing it."""
     pairs = spatial.assign_regions(_points(spark, data_dir), _polygons(spark, data_dir))
