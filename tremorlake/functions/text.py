@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Named HTML entities decoded in catalog cells, with the character each one
 # stands for. "&amp;" comes last so "&amp;lt;" decodes to "&lt;", not "<".
 NAMED_ENTITIES = [
-    ("&nbsp;", " "),
+    ("&nbsp;", " "),
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
