@@ -58,15 +58,27 @@ def region_counts(rows: DataFrame) -> DataFrame:
     return region_stats(rows).select("region", "count")
 
 
-def region_map_layer(rows: DataFrame, placemarks: DataFrame, k: int = 9) -> DataFrame:
-    """Every placemark with its event count (null when none) and colour class."""
+def region_count_layer(rows: DataFrame, placemarks: DataFrame, k: int = 9) -> DataFrame:
+    """One row per distinct placemark name: its event count (null when none) and class.
+
+    Classes are equal-width over the non-null counts; a stored label that
+    matches no placemark name is not shown.
+    """
     counts = region_counts(rows)
-    names = placemarks.select("name")
+    names = placemarks.select("name").distinct()
     paired = names.join(counts, names["name"] == counts["region"], "left") \
         .select("name", "count")
-    classed = choropleth_classes(paired.where(F.col("count").isNotNull()), k)
-    return paired.join(classed.select("name", "class"), "name", "left") \
-        .select("name", "count", "class")
+    v = F.col("count").cast("double")
+    lo = paired.agg(F.min(v)).scalar()
+    hi = paired.agg(F.max(v)).scalar()
+    cls = F.when(v.isNotNull(), equal_width_class(v, lo, hi, k))
+    return paired.select("name", "count", cls.alias("class"))
+
+
+def region_map_layer(rows: DataFrame, placemarks: DataFrame, k: int = 9) -> DataFrame:
+    """Every placemark with its event count (null when none) and colour class."""
+    layer = region_count_layer(rows, placemarks, k)
+    return placemarks.select("name").join(layer, "name", "left").select("name", "count", "class")
 
 
 def marker_label(region: Column, count: Column, max_mag: Column) -> Column:
@@ -107,17 +119,17 @@ def region_features(placemarks: DataFrame, extra: list[str] | None = None,
     """One GeoJSON Feature (as JSON text) per placemark with Name and centroid.
 
     ``layer`` may add per-name columns (such as count and class) that become
-    properties too.
+    properties too; it must hold one row per name.
     """
-    scanned = kml_region_scan(placemarks).where(F.col("ring").isNotNull())
+    scanned = kml_region_scan(placemarks)
     c = ring_centroid(F.col("ring"))
     base = scanned.select("name", "ring", c["lat"].alias("lat"), c["lon"].alias("lon"))
     extra = extra or []
     if layer is not None:
         base = base.join(layer, "name", "left")
     props = F.struct(F.col("name").alias("Name"), "lat", "lon", *extra)
-    geometry = F.struct(F.lit("Polygon").alias("type"),
-                        F.array(_ring_coordinates(F.col("ring"))).alias("coordinates"))
+    rings = F.when(F.col("ring").isNotNull(), F.array(_ring_coordinates(F.col("ring"))))
+    geometry = F.struct(F.lit("Polygon").alias("type"), rings.alias("coordinates"))
     feature = F.struct(F.lit("Feature").alias("type"), props.alias("properties"),
                        geometry.alias("geometry"))
     return base.select("name", "lat", "lon", *extra,

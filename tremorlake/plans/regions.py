@@ -189,7 +189,7 @@ def region_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready features with centroid, event count and colour class, one per line."""
     placemarks = tables.region_placemarks(spark, data_dir)
-    layer = maps.region_map_layer(report_rows(spark, data_dir), placemarks)
+    layer = maps.region_count_layer(report_rows(spark, data_dir), placemarks)
     features = maps.region_features(placemarks, ["count", "class"], layer)
     path = run_folder(spark, "region_map_export")
     features.select("feature").write.text(path)
