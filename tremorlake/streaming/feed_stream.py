@@ -13,7 +13,7 @@ Two streams read the landing folder with a checkpointed file source:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
@@ -49,24 +49,61 @@ def feed_batch_rows(responses: DataFrame, polygons: DataFrame) -> DataFrame:
     return merge.latest_feed_rows(labelled.select(*schemas.QUAKE_COLUMNS))
 
 
+STREAMED = "_streamed"
+
+
+def _version_key(prefix: str = "") -> Column:
+    """Ordering key of a feed row, smallest first: newest version, largest mag, smallest title."""
+    upd = F.unix_micros(F.col(f"{prefix}updated_datetime").cast("timestamp"))
+    mag, title = F.col(f"{prefix}mag"), F.col(f"{prefix}title")
+    return F.struct(upd.isNull().alias("a"), (-upd).alias("b"), mag.isNull().alias("c"),
+                    (-mag).alias("d"), title.isNull().alias("e"), title.alias("f"))
+
+
+def merge_stream_rows(batch_one: DataFrame, target: DataFrame) -> DataFrame:
+    """Merge one micro-batch (one row per id) into the stream's table.
+
+    Rows of the starting table are replaced only by a strictly newer
+    version. A row an earlier micro-batch wrote competes on the full order
+    (version, then magnitude, then title), exactly as rows of one batch do,
+    so any split of the stream into micro-batches gives the one-batch result.
+    """
+    streamed = F.col(STREAMED)
+    stored = (target.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max(F.when(~streamed, F.col("updated_datetime"))).alias("_orig_max"),
+                   F.count_if(~streamed).alias("_orig_rows"),
+                   F.min(F.when(streamed, _version_key())).alias("_stream_key")))
+    b = batch_one.select("*", _version_key().alias("_key"))
+    joined = b.join(stored, "id", "left")
+    upd = F.col("updated_datetime")
+    wins = (F.when(F.col("_stream_key").isNotNull(), F.col("_key") < F.col("_stream_key"))
+            .when(F.col("_orig_rows") > 0,
+                  F.coalesce(upd > F.col("_orig_max"), upd.isNotNull() & F.col("_orig_max").isNull()))
+            .otherwise(F.lit(True)))
+    winners = joined.where(wins).select(*schemas.QUAKE_COLUMNS).withColumn(STREAMED, F.lit(True))
+    kept = target.join(winners.select("id"), "id", "left_anti")
+    return kept.unionByName(winners)
+
+
 def run_feed_upsert(spark: SparkSession, source: str, initial: DataFrame, polygons: DataFrame,
                     state_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge landed responses into the feed-event table; restartable from ``state_dir``.
 
     Returns the newest committed table once every landed file is processed.
     """
+    start = initial.select(*schemas.QUAKE_COLUMNS).withColumn(STREAMED, F.lit(False))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         feed_src.invalid_responses(batch).write.mode("overwrite") \
             .parquet(f"{state_dir}/quarantine/{batch_id:012d}")
         rows = staged_batch(feed_batch_rows(batch, polygons), state_dir, batch_id)
         if rows.isEmpty():
             return
-        target = base_snapshot(spark, state_dir, batch_id, initial)
-        merged = merge.upsert_versioned(rows, target, "newer", deduplicate=False)
-        write_batch_snapshot(merged.select(*schemas.QUAKE_COLUMNS), state_dir, batch_id)
+        target = base_snapshot(spark, state_dir, batch_id, start)
+        write_batch_snapshot(merge_stream_rows(rows, target), state_dir, batch_id)
 
     _run(_responses_stream(spark, source, files_per_batch), state_dir, handle)
-    return base_snapshot(spark, state_dir, None, initial)
+    return base_snapshot(spark, state_dir, None, start).select(*schemas.QUAKE_COLUMNS)
 
 
 def usgs_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
