@@ -54,8 +54,15 @@ def trim_space(text: Column) -> Column:
 
 
 def cell_text(html: Column) -> Column:
-    """Visible text of a table cell: tags removed, entities decoded, trimmed."""
-    return trim_space(decode_entities(strip_tags(html)))
+    """Visible text of a table cell: tags removed, entities decoded, trimmed.
+
+    Most cells hold plain text, so tag stripping and entity decoding only
+    run on cells that contain ``<`` or ``&``.
+    """
+    untagged = F.when(F.contains(html, F.lit("<")), strip_tags(html)).otherwise(html)
+    decoded = F.when(F.contains(untagged, F.lit("&")), decode_entities(untagged)) \
+        .otherwise(untagged)
+    return trim_space(decoded)
 
 
 def event_id_from_time(text: Column) -> Column:

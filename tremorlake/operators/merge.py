@@ -76,8 +76,8 @@ def stored_versions(target: DataFrame) -> DataFrame:
                  F.count_if(upd.isNull()).alias("stored_unversioned")))
 
 
-def merge_actions(batch_one: DataFrame, target: DataFrame, policy: str = "differs") -> DataFrame:
-    """The action for each batch id: 'insert', 'replace' or 'keep'.
+def decide(batch_one: DataFrame, target: DataFrame, policy: str = "differs") -> DataFrame:
+    """Batch rows (one per id) with the action each one takes: 'insert', 'replace' or 'keep'.
 
     ``differs``: replace when any stored row has another version (a missing
     stored version counts as different), even an older batch version.
@@ -88,7 +88,7 @@ def merge_actions(batch_one: DataFrame, target: DataFrame, policy: str = "differ
         raise ValueError(f"unknown merge policy {policy!r}; expected one of {POLICIES}")
     b = F.col("updated_datetime")
     stored = stored_versions(target)
-    joined = batch_one.select("id", "updated_datetime").join(stored, "id", "left")
+    joined = batch_one.join(stored, "id", "left")
     if policy == "differs":
         same = ((F.col("stored_unversioned") == 0) & (F.col("stored_min") == b)
                 & (F.col("stored_max") == b))
@@ -99,7 +99,23 @@ def merge_actions(batch_one: DataFrame, target: DataFrame, policy: str = "differ
     action = (F.when(F.col("stored_rows").isNull(), F.lit("insert"))
               .when(replace, F.lit("replace"))
               .otherwise(F.lit("keep")))
-    return joined.select("id", action.alias("action"), "stored_rows")
+    return joined.select(*batch_one.columns, action.alias("action"), "stored_rows")
+
+
+def merge_actions(batch_one: DataFrame, target: DataFrame, policy: str = "differs") -> DataFrame:
+    """The action for each batch id, with the number of stored rows it meets."""
+    return decide(batch_one, target, policy).select("id", "action", "stored_rows")
+
+
+def apply_decisions(decided: DataFrame, target: DataFrame) -> DataFrame:
+    """Target without replaced ids, plus the batch rows inserted or replacing.
+
+    Both parts come from the same decided frame, so its shuffle is shared.
+    """
+    replaced = decided.where(F.col("action") == "replace").select("id")
+    added = decided.where(F.col("action") != "keep").select(*target.columns)
+    kept = target.join(replaced, "id", "left_anti")
+    return kept.unionByName(added)
 
 
 def apply_actions(batch_one: DataFrame, target: DataFrame, actions: DataFrame) -> DataFrame:
@@ -115,8 +131,7 @@ def upsert_versioned(batch: DataFrame, target: DataFrame, policy: str = "differs
                      deduplicate: bool = True) -> DataFrame:
     """Merge feed rows into the feed-event table under a version policy."""
     batch_one = latest_feed_rows(batch) if deduplicate else batch
-    actions = merge_actions(batch_one, target, policy)
-    return apply_actions(batch_one, target, actions)
+    return apply_decisions(decide(batch_one, target, policy), target)
 
 
 def changed_keys(batch_one: DataFrame, target: DataFrame) -> DataFrame:

@@ -107,10 +107,8 @@ def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     quake = tables.quake_events(spark, data_dir)
-    batch_one = _feed_batch_one(spark, data_dir)
-    actions = merge.merge_actions(batch_one, quake, "differs")
-    result = merge.apply_actions(batch_one, quake, actions)
-    return merge.load_audit(quake, actions, result)
+    decided = merge.decide(_feed_batch_one(spark, data_dir), quake, "differs")
+    return merge.load_audit(quake, decided, merge.apply_decisions(decided, quake))
 
 
 def _feed_load(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
@@ -119,13 +117,11 @@ def _feed_load(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
     folder = run_folder(spark, job)
     responses = tables.feed_responses(spark, data_dir)
     feed_src.invalid_responses(responses).write.parquet(f"{folder}/quarantine")
-    batch_one = merge.latest_feed_rows(rows)
-    batch_one = write_snapshot(batch_one, f"{folder}/batch")
-    actions = merge.merge_actions(batch_one, quake, policy)
-    actions = write_snapshot(actions, f"{folder}/actions")
-    result = write_snapshot(merge.apply_actions(batch_one, quake, actions).select(
+    decided = merge.decide(merge.latest_feed_rows(rows), quake, policy)
+    decided = write_snapshot(decided, f"{folder}/batch")
+    result = write_snapshot(merge.apply_decisions(decided, quake).select(
         *schemas.QUAKE_COLUMNS), f"{folder}/quake_events")
-    merge.load_audit(quake, actions, result).write.parquet(f"{folder}/audit")
+    merge.load_audit(quake, decided, result).write.parquet(f"{folder}/audit")
     return result
 
 
