@@ -286,3 +286,37 @@ def test_constraint_violations_and_duplicates(spark):
         schemas.NETWORK_EVENTS)
     kept = quality.resolve_duplicate_ids(network).collect()
     assert [(r["id"], r["lat"], r["dropped"]) for r in kept] == [("s1", 16.0, 2)]
+
+
+def test_label_disagreements(spark, placemarks):
+    polygons = placemark_src.region_polygons(placemarks)
+    rows = spark.createDataFrame(
+        [("usgs", "a", None, 1.0, 1.0, "A"),        # agrees
+         ("usgs", "b", None, 1.0, 1.0, " a "),      # spacing and case
+         ("usgs", "c", None, 1.0, 1.0, "B"),        # other polygon
+         ("usgs", "d", None, 3.5, 3.5, "C"),        # larger name of an overlap agrees
+         ("usgs", "e", None, 4.0, 1.0, "A"),        # on a shared edge: outside
+         ("prsn", "f", None, None, 1.0, "A"),       # no longitude: outside
+         ("prsn", "f", None, 9.0, 1.0, "Nowhere")],  # gap, repeated id
+        "catalog string, id string, date_time timestamp_ntz, lon double, lat double, "
+        "stored_region string")
+    got = {(r["id"], r["lon"]): (r["reason"], r["region"], r["n_regions"])
+           for r in spatial.label_disagreements(rows, polygons).collect()}
+    assert got == {("b", 1.0): ("spacing_or_case", "A", 1),
+                   ("c", 1.0): ("other_polygon", "A", 1),
+                   ("e", 4.0): ("outside_every_polygon", None, 0),
+                   ("f", None): ("outside_every_polygon", None, 0),
+                   ("f", 9.0): ("outside_every_polygon", None, 0)}
+
+
+def test_network_load_audit_counts_stored_rows(spark):
+    cols = "id string, mag double"
+    # Stored id "x" holds two rows, as a network table with a broken key can.
+    target = spark.createDataFrame([("x", 1.0), ("x", 1.5), ("y", 2.0), ("z", 3.0)], cols)
+    batch = spark.createDataFrame([("x", 9.0), ("w", 4.0)], cols)
+    result = merge.upsert_replace(batch, target)
+    assert sorted(tuple(r) for r in result.collect()) == [("w", 4.0), ("x", 9.0), ("y", 2.0),
+                                                          ("z", 3.0)]
+    audit = merge.network_load_audit(target, batch, result).first().asDict()
+    assert audit == {"before": 4, "batch_ids": 2, "inserted": 1, "replaced": 1,
+                     "stored_rows_replaced": 2, "after": 4, "net": 0}

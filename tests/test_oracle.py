@@ -42,6 +42,8 @@ CASES = [
      regions.LABEL_EVENTS_KEEP_UNMATCHED_SQL, False),
     ("unassigned_events", regions.unassigned_points, regions.UNASSIGNED_EVENTS_SQL, False),
     ("assignment_audit", regions.assignment_audit, regions.ASSIGNMENT_AUDIT_SQL, False),
+    ("region_label_disagreements", regions.region_label_disagreements,
+     regions.REGION_LABEL_DISAGREEMENTS_SQL, False),
     ("region_centroids", regions.region_centroids, regions.REGION_CENTROIDS_SQL, False),
     ("choropleth_classes", regions.region_count_classes, regions.CHOROPLETH_CLASSES_SQL, False),
     ("remaining_region_classes", regions.remaining_region_classes,

@@ -171,6 +171,30 @@ def load_audit(target: DataFrame, actions: DataFrame, result: DataFrame) -> Data
                          after.alias("after"), (after - before).alias("net"))
 
 
+def network_load_audit(target: DataFrame, batch_one: DataFrame, result: DataFrame) -> DataFrame:
+    """One row of counts around a batch-wins load.
+
+    ``before``, ``batch_ids`` (one batch row per id), ``inserted`` (ids the
+    target did not hold), ``replaced`` (ids it held), ``stored_rows_replaced``
+    (stored rows those ids held; a network id can hold several), ``after``
+    and ``net``. The stored side is summarised per id before the join, so
+    the join meets one row per id on each side.
+    """
+    stored = (target.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.count(F.lit(1)).alias("_held")))
+    held = F.col("_held")
+    counts = (batch_one.select("id").join(stored, "id", "left")
+              .agg(F.count(F.lit(1)).alias("batch_ids"),
+                   F.count_if(held.isNull()).alias("inserted"),
+                   F.count_if(held.isNotNull()).alias("replaced"),
+                   F.coalesce(F.sum(held), F.lit(0)).alias("stored_rows_replaced")))
+    before = target.agg(F.count(F.lit(1)).alias("n")).scalar()
+    after = result.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return counts.select(before.alias("before"), "batch_ids", "inserted", "replaced",
+                         "stored_rows_replaced", after.alias("after"),
+                         (after - before).alias("net"))
+
+
 def with_network_region(batch_one: DataFrame) -> DataFrame:
     """Clean network rows in stored column order, with a null region when missing."""
     out = batch_one

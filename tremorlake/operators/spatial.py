@@ -194,3 +194,38 @@ def assignment_audit(points: DataFrame, polygons: DataFrame) -> DataFrame:
     issue = F.when(F.col("n_regions") == 0, F.lit("none")).otherwise(F.lit("several"))
     return (labelled.where(F.col("n_regions") != 1)
             .select(*points.columns, "n_regions", issue.alias("issue")))
+
+
+def stored_labels(quake: DataFrame, network: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every stored row of both catalogs that carries a region, with that region as ``stored_region``.
+
+    Rows are spread round-robin like ``event_points``; repeated rows stay,
+    since each stored row is checked on its own.
+    """
+    cols = ["id", "date_time", "lon", "lat", F.col("region").alias("stored_region")]
+    usgs = quake.where(F.col("region").isNotNull()).select(F.lit("usgs").alias("catalog"), *cols)
+    prsn = network.where(F.col("region").isNotNull()).select(F.lit("prsn").alias("catalog"), *cols)
+    n = partitions or quake.sparkSession.sparkContext.defaultParallelism
+    return usgs.unionByName(prsn).repartition(n)
+
+
+def label_disagreements(rows: DataFrame, polygons: DataFrame,
+                        stored: str = "stored_region") -> DataFrame:
+    """Rows whose stored region is not a polygon that strictly contains their point.
+
+    Adds ``region`` (the smallest containing name, as a load would set it),
+    ``n_regions`` and ``reason``: ``outside_every_polygon`` when no polygon
+    contains the point, ``spacing_or_case`` when a containing polygon has the
+    stored name up to surrounding spaces and letter case, else
+    ``other_polygon``. A stored name that is any containing polygon's exact
+    name agrees, including the larger one of an overlap.
+    """
+    labelled = label_points(rows, polygons)
+    s = F.col(stored)
+    exact = F.exists("regions", lambda r: r["name"] == s)
+    loose = F.exists("regions", lambda r: F.lower(F.trim(r["name"])) == F.lower(F.trim(s)))
+    reason = (F.when(F.col("n_regions") == 0, F.lit("outside_every_polygon"))
+              .when(loose, F.lit("spacing_or_case"))
+              .otherwise(F.lit("other_polygon")))
+    return (labelled.where(~exact)
+            .select(*rows.columns, "region", "n_regions", reason.alias("reason")))

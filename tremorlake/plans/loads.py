@@ -111,6 +111,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.load_audit(quake, decided, merge.apply_decisions(decided, quake))
 
 
+def load_audit_prsn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts around merging every landed page row into the network table, batch winning."""
+    network = tables.network_events(spark, data_dir)
+    rows = clean.clean_prsn(pages_src.html_catalog_scan(tables.catalog_pages(spark, data_dir)))
+    batch_one = _network_batch_one(rows)
+    return merge.network_load_audit(network, batch_one, merge.upsert_replace(batch_one, network))
+
+
 def _feed_load(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
                quake: DataFrame, policy: str = "differs") -> DataFrame:
     """Merge feed rows into the stored table; write quarantine, snapshot and audit."""
@@ -163,12 +171,7 @@ def _network_load(spark: SparkSession, data_dir: str, job: str, delta: bool) ->
     batch_one = write_snapshot(label_network_batch(rows, _polygons(spark, data_dir)),
                                f"{folder}/batch")
     result = write_snapshot(merge.upsert_replace(batch_one, network), f"{folder}/network_events")
-    replaced = network.join(batch_one.select("id"), "id", "left_semi")
-    audit = result.agg(F.count(F.lit(1)).alias("after")).select(
-        network.agg(F.count(F.lit(1))).scalar().alias("before"),
-        batch_one.agg(F.count(F.lit(1))).scalar().alias("batch_ids"),
-        replaced.agg(F.count(F.lit(1))).scalar().alias("stored_rows_replaced"),
-        "after")
+    audit = merge.network_load_audit(network, batch_one, result)
     audit.write.parquet(f"{folder}/audit")
     return result
 

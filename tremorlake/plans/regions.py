@@ -70,6 +70,31 @@ SELECT catalog, id, lon, lat, n_regions,
 FROM labels WHERE n_regions <> 1
 """
 
+# Stored rows that carry a region, checked against the containing polygons.
+REGION_LABEL_DISAGREEMENTS_SQL = _POINT_POLYGON_SQL + """,
+stored AS (
+  SELECT 'usgs' AS catalog, id, date_time, lon, lat, region FROM quake_events
+  WHERE region IS NOT NULL
+  UNION ALL
+  SELECT 'prsn', id, date_time, lon, lat, region FROM network_events
+  WHERE region IS NOT NULL)
+SELECT s.catalog, s.id, s.date_time, s.lon, s.lat, s.region AS stored_region,
+       l.region, l.n_regions,
+       CASE WHEN l.n_regions = 0 THEN 'outside_every_polygon'
+            WHEN EXISTS (SELECT 1 FROM inside i
+                         WHERE i.catalog = s.catalog AND i.id = s.id
+                           AND i.lon = s.lon AND i.lat = s.lat
+                           AND lower(trim(i.name)) = lower(trim(s.region)))
+            THEN 'spacing_or_case'
+            ELSE 'other_polygon' END AS reason
+FROM stored s JOIN labels l
+  ON s.catalog = l.catalog AND s.id IS NOT DISTINCT FROM l.id
+ AND s.lon IS NOT DISTINCT FROM l.lon AND s.lat IS NOT DISTINCT FROM l.lat
+WHERE NOT EXISTS (SELECT 1 FROM inside i
+                  WHERE i.catalog = s.catalog AND i.id = s.id
+                    AND i.lon = s.lon AND i.lat = s.lat AND i.name = s.region)
+"""
+
 # Shoelace centroid of each ring with the first vertex moved to the origin.
 REGION_CENTROIDS_SQL = r"""
 WITH poly AS (
@@ -113,6 +138,13 @@ def assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.assignment_audit(_points(spark, data_dir), _polygons(spark, data_dir))
 
 
+def region_label_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows of both catalogs whose region no containing polygon bears, with the reason."""
+    rows = spatial.stored_labels(tables.quake_events(spark, data_dir),
+                                 tables.network_events(spark, data_dir))
+    return spatial.label_disagreements(rows, _polygons(spark, data_dir))
+
+
 def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.region_centroids(tables.region_placemarks(spark, data_dir))
 
