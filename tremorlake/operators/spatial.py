@@ -199,14 +199,17 @@ def assignment_audit(points: DataFrame, polygons: DataFrame) -> DataFrame:
 def stored_labels(quake: DataFrame, network: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every stored row of both catalogs that carries a region, with that region as ``stored_region``.
 
-    Rows are spread round-robin like ``event_points``; repeated rows stay,
-    since each stored row is checked on its own.
+    Repeated rows stay, since each stored row is checked on its own. A scan
+    with fewer splits than the cluster has cores is spread round-robin, as
+    the containment test is CPU-heavy; a large scan keeps its splits and
+    needs no shuffle.
     """
     cols = ["id", "date_time", "lon", "lat", F.col("region").alias("stored_region")]
     usgs = quake.where(F.col("region").isNotNull()).select(F.lit("usgs").alias("catalog"), *cols)
     prsn = network.where(F.col("region").isNotNull()).select(F.lit("prsn").alias("catalog"), *cols)
+    rows = usgs.unionByName(prsn)
     n = partitions or quake.sparkSession.sparkContext.defaultParallelism
-    return usgs.unionByName(prsn).repartition(n)
+    return rows if rows.rdd.getNumPartitions() >= n else rows.repartition(n)
 
 
 def label_disagreements(rows: DataFrame, polygons: DataFrame,

@@ -19,15 +19,17 @@ _PARSE_SCHEMA = T.StructType(schemas.FEED_PAYLOAD.fields
                              + [T.StructField(CORRUPT, T.StringType())])
 
 
-def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-spread landed documents so parsing runs in parallel.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread landed documents round-robin so parsing runs in parallel.
 
     Landed files are few and large, so their Parquet splits can put them in
-    a single task. An explicit partition count keeps adaptive execution from
-    coalescing the small-looking shuffle back into one task.
+    a single task. Round-robin, not a hash of the document id: copies of one
+    response share their id, and a response landed many times must not put
+    all its copies in one task. An explicit partition count keeps adaptive
+    execution from coalescing the small-looking shuffle back into one task.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, key)
+    return df.repartition(n)
 
 
 def parse_payload(body: Column) -> Column:
@@ -58,7 +60,7 @@ def feed_payload_audit(responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.any_value("http_status").alias("http_status"),
                  F.any_value("body").alias("body")))
-    checked = with_payload(spread(once, "response_id"))
+    checked = with_payload(spread(once))
     ok = F.col("status") == "ok"
     return checked.select(
         "response_id", "http_status", "status",
@@ -80,7 +82,7 @@ def geojson_feed_scan(responses: DataFrame, parse_partitions: int | None = None)
     The first ``metadata.count`` features are taken (all when fewer). No row
     is filtered or merged: repeated responses give repeated rows.
     """
-    valid = with_payload(spread(responses, "response_id", parse_partitions)).where(
+    valid = with_payload(spread(responses, parse_partitions)).where(
         F.col("status") == "ok")
     features = F.col("payload.features")
     take = F.least(F.greatest(F.col("payload.metadata.count"), F.lit(0)), F.size(features))
