@@ -23,6 +23,7 @@ CASES = [
      False),
     ("latest_events", stored.latest_events, stored.LATEST_EVENTS_SQL, True),
     ("period_report", reports.monthly_report, reports.PERIOD_REPORT_SQL, True),
+    ("yearly_report", reports.yearly_report, reports.YEARLY_REPORT_SQL, True),
     ("daily_stats", reports.daily_stats, reports.DAILY_STATS_SQL, False),
     ("local_time_report", reports.local_daily_stats, reports.LOCAL_TIME_REPORT_SQL, False),
     ("region_stats", reports.region_stats, reports.REGION_STATS_SQL, False),

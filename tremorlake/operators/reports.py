@@ -70,8 +70,14 @@ def in_period(rows: DataFrame, report_type: str, year: int, month: int | None =
 
 def period_report(rows: DataFrame, report_type: str, year: int,
                   month: int | None = None) -> DataFrame:
-    """Report rows of a period in time order (ties by catalog, then id)."""
-    return in_period(rows, report_type, year, month).orderBy("date_time", "catalog", "id")
+    """Report rows of a period in time order.
+
+    Ties go by catalog and id, then by the remaining columns: network ids
+    are origin times, so two events of one second share an id, and the
+    report must still come out in one order every run.
+    """
+    return in_period(rows, report_type, year, month).orderBy(
+        "date_time", "catalog", "id", "mag", "lat", "lon", "region")
 
 
 def _mag_stats(prefix: str = "") -> list[Column]:

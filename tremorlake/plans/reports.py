@@ -42,7 +42,18 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 PERIOD_REPORT_SQL = _with_rows("""
 SELECT catalog, id, mag, date_time, lat, lon, region FROM rows
 WHERE date_time >= TIMESTAMP '2024-01-01 00:00:00' AND date_time < TIMESTAMP '2024-02-01 00:00:00'
-ORDER BY date_time, catalog, id
+ORDER BY date_time, catalog, id, mag, lat, lon NULLS FIRST, region NULLS FIRST
+""")
+
+
+def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.period_report(report_rows(spark, data_dir), "yearly", REPORT_YEAR)
+
+
+YEARLY_REPORT_SQL = _with_rows("""
+SELECT catalog, id, mag, date_time, lat, lon, region FROM rows
+WHERE date_time >= TIMESTAMP '2024-01-01 00:00:00' AND date_time < TIMESTAMP '2025-01-01 00:00:00'
+ORDER BY date_time, catalog, id, mag, lat, lon NULLS FIRST, region NULLS FIRST
 """)
 
 
