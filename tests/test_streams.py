@@ -44,7 +44,8 @@ def test_feed_stream_equals_one_batch_and_survives_restart(spark, folder, tmp_pa
     polygons = placemark_src.region_polygons(tables.region_placemarks(spark, folder))
     quake = tables.quake_events(spark, folder)
 
-    one = feed_stream.feed_batch_rows(tables.feed_responses(spark, folder), polygons)
+    one = feed_stream.feed_batch_rows(
+        feed_src.checked_responses(tables.feed_responses(spark, folder)), polygons)
     expected = merge.upsert_versioned(one, quake, "newer", deduplicate=False)
 
     order = _shuffled(n, 7)

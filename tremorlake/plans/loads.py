@@ -119,12 +119,17 @@ def load_audit_prsn(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.network_load_audit(network, batch_one, merge.upsert_replace(batch_one, network))
 
 
-def _feed_load(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
-               quake: DataFrame, policy: str = "differs") -> DataFrame:
-    """Merge feed rows into the stored table; write quarantine, snapshot and audit."""
-    folder = run_folder(spark, job)
+def _staged_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Parse the landed responses once: write quarantine, return cleaned feature rows."""
     responses = tables.feed_responses(spark, data_dir)
-    feed_src.invalid_responses(responses).write.parquet(f"{folder}/quarantine")
+    checked = write_snapshot(feed_src.checked_responses(responses), f"{folder}/checked")
+    feed_src.quarantine(checked).write.parquet(f"{folder}/quarantine")
+    return clean.clean_usgs(feed_src.feature_rows(checked))
+
+
+def _feed_load(folder: str, rows: DataFrame, quake: DataFrame,
+               policy: str = "differs") -> DataFrame:
+    """Merge feed rows into the stored table; write the snapshot and audit."""
     decided = merge.decide(merge.latest_feed_rows(rows), quake, policy)
     decided = write_snapshot(decided, f"{folder}/batch")
     result = write_snapshot(merge.apply_decisions(decided, quake).select(
@@ -135,9 +140,10 @@ def _feed_load(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
 
 def usgs_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial feed load: every valid response cleaned, boxed and merged; regions left null."""
+    folder = run_folder(spark, "usgs_backfill_load")
     quake = tables.quake_events(spark, data_dir)
-    rows = clean.bbox_filter(_feed_batch(spark, data_dir))
-    return _feed_load(spark, data_dir, "usgs_backfill_load", rows, quake)
+    rows = clean.bbox_filter(_staged_feed(spark, data_dir, folder))
+    return _feed_load(folder, rows, quake)
 
 
 def usgs_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +151,11 @@ def usgs_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Points inside no region polygon are dropped from the batch.
     """
+    folder = run_folder(spark, "usgs_delta_load")
     quake = tables.quake_events(spark, data_dir)
-    rows = usgs_delta_rows(_feed_batch(spark, data_dir), quake)
+    rows = usgs_delta_rows(_staged_feed(spark, data_dir, folder), quake)
     labelled = spatial.label_smallest(rows, _polygons(spark, data_dir), keep_unmatched=False)
-    return _feed_load(spark, data_dir, "usgs_delta_load",
-                      labelled.select(*schemas.QUAKE_COLUMNS), quake)
+    return _feed_load(folder, labelled.select(*schemas.QUAKE_COLUMNS), quake)
 
 
 def label_network_batch(rows: DataFrame, polygons: DataFrame) -> DataFrame:

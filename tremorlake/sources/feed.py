@@ -70,25 +70,45 @@ def feed_payload_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+QUARANTINE_COLUMNS = ["response_id", "fetched_at", "request", "http_status", "file_name", "status"]
+
+
 def invalid_responses(responses: DataFrame) -> DataFrame:
     """The quarantine: landed responses that cannot be loaded, with their status."""
-    return (with_payload(responses).where(F.col("status") != "ok")
-            .select("response_id", "fetched_at", "request", "http_status", "file_name", "status"))
+    return quarantine(with_payload(responses))
 
 
-def geojson_feed_scan(responses: DataFrame, parse_partitions: int | None = None) -> DataFrame:
-    """One flat row per taken feature of every valid response, as the feed states it.
+def checked_responses(responses: DataFrame, parse_partitions: int | None = None) -> DataFrame:
+    """Every landed response with its status and the features it states, parsed once.
 
-    The first ``metadata.count`` features are taken (all when fewer). No row
-    is filtered or merged: repeated responses give repeated rows.
+    ``features`` holds the first ``metadata.count`` features of a valid
+    response and is null otherwise. Loads write this once and take both the
+    quarantine and the feature rows from it, so no body is parsed twice.
     """
-    valid = with_payload(spread(responses, parse_partitions)).where(
-        F.col("status") == "ok")
+    checked = with_payload(spread(responses, parse_partitions))
     features = F.col("payload.features")
     take = F.least(F.greatest(F.col("payload.metadata.count"), F.lit(0)), F.size(features))
-    exploded = valid.select(
-        "response_id",
-        F.explode(F.slice(features, F.lit(1), take.cast("int"))).alias("f"))
+    taken = F.when(F.col("status") == "ok", F.slice(features, F.lit(1), take.cast("int")))
+    return checked.select(*QUARANTINE_COLUMNS, taken.alias("features"))
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """Responses of a checked frame that cannot be loaded."""
+    return checked.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
+
+
+def feature_rows(checked: DataFrame) -> DataFrame:
+    """One flat row per taken feature of the valid responses of a checked frame.
+
+    ``features`` is null for every response that is not valid. An outer
+    explode with a filter on the position drops those responses: a filter
+    on the status, or the one Spark infers from a plain explode, would be
+    pushed below the spread and parse every body a second time, whereas a
+    filter on a generated column stays above the parse.
+    """
+    exploded = (checked.select("response_id",
+                               F.posexplode_outer("features").alias("_pos", "f"))
+                .where(F.col("_pos").isNotNull()))
     coords = F.col("f.geometry.coordinates")
     props = "f.properties"
     return exploded.select(
@@ -106,3 +126,12 @@ def geojson_feed_scan(responses: DataFrame, parse_partitions: int | None = None)
         F.col(f"{props}.url").alias("url"),
         F.lit(None).cast("string").alias("region"),
     )
+
+
+def geojson_feed_scan(responses: DataFrame, parse_partitions: int | None = None) -> DataFrame:
+    """One flat row per taken feature of every valid response, as the feed states it.
+
+    The first ``metadata.count`` features are taken (all when fewer). No row
+    is filtered or merged: repeated responses give repeated rows.
+    """
+    return feature_rows(checked_responses(responses, parse_partitions))

@@ -42,9 +42,9 @@ def _run(stream: DataFrame, state_dir: str, handle) -> None:
     query.awaitTermination()
 
 
-def feed_batch_rows(responses: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Clean, boxed, region-labelled feed rows of a batch of responses, one per id."""
-    rows = clean.bbox_filter(clean.clean_usgs(feed_src.geojson_feed_scan(responses)))
+def feed_batch_rows(checked: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Clean, boxed, region-labelled feed rows of checked responses, one per id."""
+    rows = clean.bbox_filter(clean.clean_usgs(feed_src.feature_rows(checked)))
     labelled = spatial.label_smallest(rows, polygons, keep_unmatched=False)
     return merge.latest_feed_rows(labelled.select(*schemas.QUAKE_COLUMNS))
 
@@ -94,9 +94,11 @@ def run_feed_upsert(spark: SparkSession, source: str, initial: DataFrame, polygo
     start = initial.select(*schemas.QUAKE_COLUMNS).withColumn(STREAMED, F.lit(False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed_src.invalid_responses(batch).write.mode("overwrite") \
+        checked = staged_batch(feed_src.checked_responses(batch), f"{state_dir}/checked",
+                               batch_id)
+        feed_src.quarantine(checked).write.mode("overwrite") \
             .parquet(f"{state_dir}/quarantine/{batch_id:012d}")
-        rows = staged_batch(feed_batch_rows(batch, polygons), state_dir, batch_id)
+        rows = staged_batch(feed_batch_rows(checked, polygons), state_dir, batch_id)
         if rows.isEmpty():
             return
         target = base_snapshot(spark, state_dir, batch_id, start)
