@@ -24,9 +24,13 @@ from tremorlake.streaming.snapshots import (base_snapshot, staged_batch, stream_
 PAGE_ORDER = ["_page_fetched_at", "_page_id"]
 
 
-def page_batch_rows(pages: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Clean, boxed, labelled rows of a batch of pages, one per id from the latest page."""
-    cells = pages_src.html_catalog_scan(pages, carry=["fetched_at"])
+def page_cells(pages: DataFrame) -> DataFrame:
+    """Catalog rows of a batch of pages, each carrying its page's fetch time."""
+    return pages_src.html_catalog_scan(pages, carry=["fetched_at"])
+
+
+def page_batch_rows(cells: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Clean, boxed, labelled rows of parsed page cells, one per id from the latest page."""
     typed = clean.typed_page_rows(cells).where(F.col("reason").isNull())
     rows = (clean.positive_magnitude(typed)
             .select(*schemas.CLEAN_NETWORK_COLUMNS,
@@ -63,10 +67,10 @@ def run_page_upsert(spark: SparkSession, source: str, initial: DataFrame, polygo
              .withColumn("_page_id", F.lit(None).cast("bigint")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = pages_src.html_catalog_scan(batch)
+        cells = staged_batch(page_cells(batch), f"{state_dir}/cells", batch_id)
         clean.prsn_rejects(cells).write.mode("overwrite") \
             .parquet(f"{state_dir}/rejects/{batch_id:012d}")
-        rows = staged_batch(page_batch_rows(batch, polygons), state_dir, batch_id)
+        rows = staged_batch(page_batch_rows(cells, polygons), state_dir, batch_id)
         if rows.isEmpty():
             return
         target = base_snapshot(spark, state_dir, batch_id, start)
