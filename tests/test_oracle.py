@@ -1,4 +1,8 @@
-"""Each job against the same result written in plain SQL on DuckDB, at sf0.01."""
+"""Each job against the same result written in plain SQL on DuckDB.
+
+Run on sf0.01 and on the odd tables, which hold nulls, repeated rows and
+repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -52,9 +56,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf_dir, name, job, sql, ordered):
-    folder = sf_dir("sf0.01")
+def test_matches_sql(spark, sf_dir, name, job, sql, ordered, tables):
+    folder = sf_dir(tables)
     result = job(spark, folder)
     columns, expected = duck_rows(duck(folder), sql)
     assert result.columns == columns

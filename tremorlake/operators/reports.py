@@ -277,8 +277,14 @@ def region_monthly_stats(rows: DataFrame) -> DataFrame:
 
 
 def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
-    """The ``n`` newest rows (ties by id, then newest version), numbered from 1."""
-    order = [F.desc("date_time"), F.asc("id"), F.desc("updated_datetime")]
+    """The ``n`` newest rows (ties by id, then newest version), numbered from 1.
+
+    Rows still tied are ordered by their remaining columns, so every run
+    gives each row the same position; exact repeats are interchangeable.
+    """
+    keys = ["date_time", "id", "updated_datetime"]
+    order = ([F.desc("date_time"), F.asc("id"), F.desc("updated_datetime")]
+             + [F.asc(c) for c in events.columns if c not in keys])
     top = events.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       *events.columns)

@@ -190,10 +190,12 @@ def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_events(tables.quake_events(spark, data_dir), 50)
 
 
-LATEST_EVENTS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY date_time DESC, id ASC, updated_datetime DESC) AS INTEGER)
-         AS position, *
+_LATEST_ORDER = ("date_time DESC, id ASC, updated_datetime DESC, title NULLS FIRST, "
+                 "mag NULLS FIRST, magType NULLS FIRST, sources NULLS FIRST, url NULLS FIRST, "
+                 "lat NULLS FIRST, lon NULLS FIRST, depth NULLS FIRST, region NULLS FIRST")
+LATEST_EVENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_LATEST_ORDER}) AS INTEGER) AS position, *
 FROM quake_events
-ORDER BY date_time DESC, id ASC, updated_datetime DESC
+ORDER BY position
 LIMIT 50
 """
