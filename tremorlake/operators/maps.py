@@ -31,8 +31,13 @@ def _centroid_lookup(placemarks: DataFrame) -> DataFrame:
 
 
 def attach_centroids(stats: DataFrame, placemarks: DataFrame) -> DataFrame:
-    """Region statistics plus the centroid of the polygon named exactly as the region."""
-    lookup = F.broadcast(_centroid_lookup(placemarks))
+    """Region statistics plus the centroid of the polygon named exactly as the region.
+
+    Both sides hold one row per region. No broadcast is forced: adaptive
+    execution broadcasts a side once its measured size is under the
+    threshold, and otherwise keeps the shuffle join.
+    """
+    lookup = _centroid_lookup(placemarks)
     joined = stats.join(lookup, stats["region"] == lookup["name"], "left")
     return joined.select(*[stats[c] for c in stats.columns], lookup["lat"], lookup["lon"])
 
