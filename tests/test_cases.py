@@ -320,3 +320,17 @@ def test_network_load_audit_counts_stored_rows(spark):
     audit = merge.network_load_audit(target, batch, result).first().asDict()
     assert audit == {"before": 4, "batch_ids": 2, "inserted": 1, "replaced": 1,
                      "stored_rows_replaced": 2, "after": 4, "net": 0}
+
+
+def test_create_catalog_tables_is_empty_typed_and_refuses_existing(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from tremorlake.sources import tables
+
+    folder = str(tmp_path / "catalog")
+    created = tables.create_catalog_tables(spark, folder)
+    assert created["quake_events"].schema == schemas.QUAKE_EVENTS
+    assert created["network_events"].schema == schemas.NETWORK_EVENTS
+    assert all(df.count() == 0 for df in created.values())
+    with pytest.raises(AnalysisException):
+        tables.create_catalog_tables(spark, folder)

@@ -41,3 +41,21 @@ def catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_placemarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_placemarks")
+
+
+CATALOG_TABLES = ("quake_events", "network_events")
+
+
+def create_catalog_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the two stored event tables empty, with their typed schemas.
+
+    A first load then merges into an empty target like any later load. The
+    write refuses to replace an existing table, so a folder that already
+    holds a catalog is never emptied.
+    """
+    created = {}
+    for name in CATALOG_TABLES:
+        empty = spark.createDataFrame([], schemas.TABLES[name])
+        empty.write.mode("errorifexists").parquet(table_path(data_dir, name))
+        created[name] = read_table(spark, data_dir, name)
+    return created
