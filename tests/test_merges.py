@@ -136,3 +136,20 @@ def test_network_upsert_and_audit(spark, sf_dir, tables_name):
         "inserted": len(batch_one) - len(replaced), "replaced": len(replaced),
         "stored_rows_replaced": sum(held[i] for i in replaced), "after": len(expected),
         "net": len(expected) - len(target)}
+
+
+def test_feed_backfill_load(spark, feed_case):
+    folder, _, target = feed_case
+    batch = _dicts(clean.clean_usgs(feed_src.geojson_feed_scan(
+        tables.feed_responses(spark, folder))))
+    boxed = [r for r in batch if r["lat"] is not None and r["lon"] is not None
+             and 17 <= r["lat"] <= 20 and -69 <= r["lon"] <= -63.5]
+    batch_one = _pick(boxed, FEED_ORDER)
+    actions = _feed_actions(batch_one, target, "differs")
+    replaced = {i for i, a in actions.items() if a == "replace"}
+    expected = ([r for r in target if r["id"] not in replaced]
+                + [batch_one[i] for i, a in actions.items() if a != "keep"])
+    got = _dicts(loads.usgs_backfill_load(spark, folder))
+    assert _rows(got, schemas.QUAKE_COLUMNS) == _rows(expected, schemas.QUAKE_COLUMNS)
+    again = _dicts(loads.usgs_backfill_load(spark, folder))
+    assert _rows(again, schemas.QUAKE_COLUMNS) == _rows(got, schemas.QUAKE_COLUMNS)
