@@ -53,21 +53,24 @@ def with_payload(responses: DataFrame) -> DataFrame:
 def feed_payload_audit(responses: DataFrame) -> DataFrame:
     """One row per response id: status, declared and actual feature counts, copies.
 
-    Copies of a landed file share every value, so they are collapsed by a
-    partial aggregate before the body is parsed once.
+    Every landed copy is checked after the round-robin spread, and only the
+    small per-copy results are grouped by id. Grouping the bodies instead
+    would send one whole body per input partition of a response landed many
+    times to a single task. Copies share every value, so any copy's result
+    stands for the response.
     """
-    once = (responses.groupBy("response_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.any_value("http_status").alias("http_status"),
-                 F.any_value("body").alias("body")))
-    checked = with_payload(spread(once))
+    checked = with_payload(spread(responses))
     ok = F.col("status") == "ok"
-    return checked.select(
+    per_copy = checked.select(
         "response_id", "http_status", "status",
         F.when(ok, F.col("payload.metadata.count")).alias("declared"),
-        F.when(ok, F.size("payload.features").cast("bigint")).alias("features"),
-        "copies",
-    )
+        F.when(ok, F.size("payload.features").cast("bigint")).alias("features"))
+    return (per_copy.groupBy("response_id")
+            .agg(F.any_value("http_status").alias("http_status"),
+                 F.any_value("status").alias("status"),
+                 F.any_value("declared").alias("declared"),
+                 F.any_value("features").alias("features"),
+                 F.count(F.lit(1)).alias("copies")))
 
 
 QUARANTINE_COLUMNS = ["response_id", "fetched_at", "request", "http_status", "file_name", "status"]
