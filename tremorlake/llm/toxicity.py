@@ -273,10 +273,11 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str,
+                       content: str = "text") -> DataFrame:
     """Documents outside fold 2 of 4 with one of their labels; a repeated label row counts once."""
     own = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", "text").where(fold(4) != 2).join(own, "doc_id")
+    return docs.select("doc_id", content).where(fold(4) != 2).join(own, "doc_id")
 
 
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
