@@ -46,13 +46,24 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The rows of docs whose text no row with a smaller doc_id has.
+    """The rows of docs, all columns, whose text no row with a smaller doc_id has.
 
-    Of repeated rows with one doc_id and one text, all columns equal, one stays.
+    Of rows with one doc_id and equal texts, one stays.
     """
-    kept = duplicate_groups(docs, salts).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    dropped = duplicate_groups(docs, salts).where(~F.col("kept")) \
+        .select(F.col("doc_id").alias("id"), "text_sha256").distinct()
+    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["id"])
+                     & (F.sha2(normalised_text(), 256) == dropped["text_sha256"]), "left_anti")
+    # Only ids that repeat can still hold one text twice, so only their rows move.
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("id")
+    same = kept["doc_id"].eqNullSafe(repeated["id"])
+    again = kept.join(repeated, same, "left_semi")
+    digest = F.sha2(normalised_text(), 256)
+    again = again.select(F.struct(*[again[c] for c in docs.columns]).alias("row"),
+                         "doc_id", digest.alias("digest")) \
+        .dropDuplicates(["doc_id", "digest"]).select("row.*")
+    return kept.join(repeated, same, "left_anti").unionByName(again)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,27 @@ def train(labelled: DataFrame, per_class: int = TRAIN_ROWS) -> ByteNetwork | Non
     return network
 
 
+def name_languages(column: pa.Array, network: ByteNetwork | None) -> tuple:
+    """(language, score) of each text in a column."""
+    data, bounds = text_bytes(column)
+    names = np.full(len(column), UNDETERMINED, dtype=object)
+    scores = np.zeros(len(column))
+    letters = np.concatenate([[0], np.cumsum((BYTE_CODES[data] > 1) & (data < 0x80))])
+    known = letters[bounds[1:]] > letters[bounds[:-1]]
+    for i in np.flatnonzero(~known):
+        known[i] = any(c.isalpha() for c in column[int(i)].as_py() or "")
+    if network is not None and len(data):
+        codes, owner = windows(data, bounds)
+        each = network.predict(codes)
+        weight = (codes > 1).sum(axis=1) + 1e-3
+        total = np.stack([np.bincount(owner, each[:, k] * weight, len(column))
+                          for k in range(len(network.classes))], axis=1)
+        total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
+        names[known] = np.array(network.classes, dtype=object)[total.argmax(axis=1)][known]
+        scores[known] = total.max(axis=1)[known]
+    return names, scores.clip(0, 1)
+
+
 def classify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """doc_id, lang_pred and score (its mean probability) for every row of docs.
 
@@ -147,31 +168,30 @@ def classify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            column = part.column(1)
-            data, bounds = text_bytes(column)
-            names = np.full(len(column), UNDETERMINED, dtype=object)
-            scores = np.zeros(len(column))
-            letters = np.concatenate([[0], np.cumsum((BYTE_CODES[data] > 1) & (data < 0x80))])
-            known = letters[bounds[1:]] > letters[bounds[:-1]]
-            for i in np.flatnonzero(~known):
-                known[i] = any(c.isalpha() for c in column[int(i)].as_py() or "")
-            if network is not None and len(data):
-                codes, owner = windows(data, bounds)
-                each = network.predict(codes)
-                weight = (codes > 1).sum(axis=1) + 1e-3
-                total = np.stack([np.bincount(owner, each[:, k] * weight, len(column))
-                                  for k in range(len(network.classes))], axis=1)
-                total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
-                names[known] = np.array(network.classes, dtype=object)[total.argmax(axis=1)][known]
-                scores[known] = total.max(axis=1)[known]
+            names, scores = name_languages(part.column(1), network)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(names, pa.string()), pa.array(scores.clip(0, 1))],
+                [part.column(0), pa.array(names, pa.string()), pa.array(scores)],
                 names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")
 
 
+def in_a_language(docs: DataFrame) -> DataFrame:
+    """The rows of docs, all columns, whose text is in some language: not null, and with letters."""
+    network = train(docs.where(fold(5) != 0))
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            names, _ = name_languages(part.column(text), network)
+            # Without labelled text to learn from, no language is known and all rows stay.
+            keep = names != UNDETERMINED if network is not None else np.ones(len(names), bool)
+            yield part.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify(docs: DataFrame) -> DataFrame:
     """Train on the labelled documents outside fold 0 of 5, then name every document's language."""
     network = train(docs.where(fold(5) != 0))

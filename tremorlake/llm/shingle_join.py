@@ -232,10 +232,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of docs that are the smallest doc_id of their group of similar documents."""
-    kept = similar_groups(docs, words, percent).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """The rows of docs, all columns, without those that are similar to a smaller doc_id."""
+    dropped = similar_groups(docs, words, percent).where("doc_id <> component_id") \
+        .select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -288,6 +288,19 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of docs, all columns, that score below the threshold."""
+    machine = train(labelled_documents(docs, labels, "toxic"))
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            best = machine.strongest(*text_bytes(part.column(text)))
+            yield part.filter(pa.array(machine.probability(best) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document."""
     return rate(spark.read.parquet(f"{data_dir}/documents.parquet"),
