@@ -34,7 +34,10 @@ WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 BLANK_RUN = re.compile(r" (?:\s|$)")
 
 # Encoded words that one Python worker keeps; beyond it the cache starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
+
+# Facts about neighbouring tokens and word endings that it keeps at most.
+CACHED_PAIRS = 1_000_000
 
 
 def byte_characters() -> dict[str, str]:
@@ -110,7 +113,7 @@ class TrieEncoder:
         """Whether two neighbouring tokens stay as they are when merged from characters."""
         known = self.adjacent.get((left, right))
         if known is None:
-            if len(self.adjacent) > 2 * CACHED_WORDS:
+            if len(self.adjacent) > CACHED_PAIRS:
                 self.adjacent.clear()
             known = self.adjacent[left, right] = self.merged(left + right) == [left, right]
         return known
@@ -126,7 +129,7 @@ class TrieEncoder:
         tokens: list[str] = [""]
         before = ""
         packed, adjacent = self.packed, self.adjacent
-        if len(self.lengths) > CACHED_WORDS:
+        if len(self.lengths) > CACHED_PAIRS:
             self.lengths.clear()
         lengths = self.lengths.get
         for word in sorted(words):
@@ -172,6 +175,8 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.trie = TrieEncoder(path)
         self.word_level = bool(self.trie.suffix)
+        self.end = END if self.word_level else ""
+        self.blank = 0 if self.word_level else 1
         self.pattern = regex.compile(
             WORD_LEVEL_PATTERN if self.word_level else BYTE_LEVEL_PATTERN)
         self.special = regex.compile(
@@ -211,11 +216,17 @@ class TextEncoder:
                     text = text.lower()
             else:
                 text = piece[0] if isinstance(piece, tuple) else " " + piece
-            split[piece] = [w.encode().decode("latin-1") + (END if self.word_level else "")
-                            for w in self.pattern.findall(text)]
-        codes = self.trie.encode({w for words in split.values() for w in words})
+            # Most parts are all letters, with or without a blank before: one word.
+            words = (text,) if text[self.blank:].isalpha() and (self.word_level or text[0] == " ") \
+                else self.pattern.findall(text)
+            if text.isascii():
+                split[piece] = [w + self.end for w in words] if self.end else words
+            else:
+                split[piece] = [w.encode().decode("latin-1") + self.end for w in words]
+        codes = self.trie.encode(set().union(*split.values()))
         for piece, words in split.items():
-            self.known[piece] = b"".join([codes[w] for w in words])
+            self.known[piece] = codes[words[0]] if len(words) == 1 \
+                else b"".join([codes[w] for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit."""
