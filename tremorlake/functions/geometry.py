@@ -101,7 +101,8 @@ def ring_centroid(ring: Column) -> Column:
 
     Shoelace sums over the edges, after moving the first vertex to the
     origin to limit cancellation. The sign of the area cancels out, so ring
-    direction does not matter. Returns ``struct(lon, lat, area)``.
+    direction does not matter. Returns ``struct(lon, lat, area)``; a ring
+    without area has a null centroid.
     """
     x0 = F.element_at(ring, 1)["x"]
     y0 = F.element_at(ring, 1)["y"]
@@ -117,7 +118,7 @@ def ring_centroid(ring: Column) -> Column:
 
     sums = F.aggregate(ring_edges(ring), zero, step)
     return F.struct(
-        (sums["cx"] / (F.lit(3.0) * sums["a"]) + x0).alias("lon"),
-        (sums["cy"] / (F.lit(3.0) * sums["a"]) + y0).alias("lat"),
+        (F.try_divide(sums["cx"], F.lit(3.0) * sums["a"]) + x0).alias("lon"),
+        (F.try_divide(sums["cy"], F.lit(3.0) * sums["a"]) + y0).alias("lat"),
         (F.abs(sums["a"]) / F.lit(2.0)).alias("area"),
     )

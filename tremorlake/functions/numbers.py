@@ -17,6 +17,17 @@ def round_half_even(value: Column, places: int = 2) -> Column:
     return F.rint(value * F.lit(scale)) / F.lit(scale)
 
 
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def plain_number(text: Column) -> Column:
+    """Text written as a decimal number, as a double; null for anything else.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and Java forms such as ``18.1d``.
+    """
+    return F.when(F.regexp_like(text, F.lit(PLAIN_NUMBER)), text.try_cast("double"))
+
+
 def shortest_text(value: Column) -> Column:
     """The shortest decimal text that reads back to the same double (3.0, 2.75)."""
     return value.cast("string")

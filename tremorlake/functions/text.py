@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named HTML entities decoded in catalog cells, with the character each one
-# stands for. "&amp;" comes last so "&amp;lt;" decodes to "&lt;", not "<".
-NAMED_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&mdash;", "—"),
-    ("&ndash;", "–"),
-    ("&amp;", "&"),
-]
+# Code points of all named character references of HTML that stand for one
+# character. A no-break space only separates words here, so it reads as a space.
+NAMED_REFERENCES = {name[:-1]: ord(char) for name, char in html5.items()
+                    if name.endswith(";") and len(char) == 1} | {"nbsp": 32}
+
+_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 # White space of HTML text, including the no-break space.
 SPACE_CLASS = "[\\s\\u00A0\\u2007\\u202F]"
@@ -26,26 +22,30 @@ def strip_tags(html: Column) -> Column:
     return F.regexp_replace(html, r"<[^>]*>", "")
 
 
-def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
-    """Replace each numeric character reference by its code point."""
-    codes = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
-
-    def step(acc: Column, code: Column) -> Column:
-        value = F.conv(code, radix, 16)
-        char = F.decode(F.unhex(F.lpad(value, 8, "0")), "UTF-32")
-        prefix = "&#" if radix == 10 else "&#x"
-        return F.replace(acc, F.concat(F.lit(prefix), code, F.lit(";")), char)
-
-    return F.aggregate(codes, text, step)
+def _named_codes() -> Column:
+    text = ",".join(f"{name}={code}" for name, code in NAMED_REFERENCES.items())
+    return F.str_to_map(F.lit(text), F.lit(","), F.lit("="))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the named and numeric HTML entities in ``text``."""
-    out = _decode_numeric(text, r"&#([0-9]{1,7});", 10)
-    out = _decode_numeric(out, r"&#[xX]([0-9a-fA-F]{1,6});", 16)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Decode named and numeric character references in one pass, so none is decoded twice.
+
+    Unknown names and numbers outside Unicode stay as they are written.
+    """
+    def decode(piece: Column) -> Column:
+        name = F.regexp_extract(piece, _REFERENCE, 1)
+        code = (F.when(F.regexp_like(name, F.lit("^#[xX]")),
+                       F.conv(F.substr(name, F.lit(3)), 16, 10))
+                .when(F.startswith(name, F.lit("#")), F.substr(name, F.lit(2)))
+                .otherwise(F.try_element_at(_named_codes(), name))).try_cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
+        rest = F.substr(piece, F.length(name) + 2)
+        return F.when(valid, F.concat(char, rest)).otherwise(F.concat(F.lit("&"), piece))
+
+    pieces = F.split(text, "&")
+    later = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    return F.concat(F.get(pieces, 0), F.array_join(F.transform(later, decode), ""))
 
 
 def trim_space(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
+from tremorlake.functions.numbers import plain_number
 from tremorlake.functions.text import event_id_from_time, magnitude_tokens, trim_space
 from tremorlake.functions.timefn import epoch_ms_to_second, ntz
 
@@ -60,8 +61,8 @@ def typed_page_rows(cell_rows: DataFrame) -> DataFrame:
     """
     time_text = _cell("UTC Time")
     tokens = magnitude_tokens(_cell("Mag"))
-    mag_value = F.get(tokens, 0).try_cast("double")
-    lat, lon, depth = (_cell(c).try_cast("double") for c in ("Lat", "Long", "Depth"))
+    mag_value = plain_number(F.get(tokens, 0))
+    lat, lon, depth = (plain_number(_cell(c)) for c in ("Lat", "Long", "Depth"))
     date_time = F.when(F.regexp_like(time_text, F.lit(PAGE_TIME_SHAPE)),
                        time_text.try_cast("timestamp_ntz"))
     typed = cell_rows.select(

@@ -20,11 +20,13 @@ def region_centroids(placemarks: DataFrame) -> DataFrame:
 
 
 def _centroid_lookup(placemarks: DataFrame) -> DataFrame:
-    """name -> centroid for names held by exactly one placemark.
+    """name -> centroid for names held by exactly one polygon, however often it is stored.
 
     A fixed, small table (one row per region polygon), joined by name.
     """
-    cents = region_centroids(placemarks)
+    cents = region_centroids(placemarks.select("name", "coordinates").distinct()
+                             .withColumns({c: F.lit(None).cast("string")
+                                           for c in ("description", "style_url")}))
     unique = cents.groupBy("name").agg(F.count(F.lit(1)).alias("n"),
                                        F.first("lat").alias("lat"), F.first("lon").alias("lon"))
     return unique.where(F.col("n") == 1).select("name", "lat", "lon")

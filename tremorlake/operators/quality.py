@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.timefn import CURSOR_TEXT, floor_minute
-from tremorlake.operators.merge import _nulls_last, pick_one_per_id
+from tremorlake.operators.merge import _nulls_last
 
 # Column rules of the stored feed-event table: NOT NULL columns and the
 # longest text each VARCHAR column accepts.
@@ -68,8 +68,10 @@ def resolve_duplicate_ids(events: DataFrame) -> DataFrame:
             .select("_row.*", (F.col("_n") - 1).alias("dropped")))
 
 
-def keep_one_per_id(events: DataFrame, order: list[Column]) -> DataFrame:
-    return pick_one_per_id(events, order)
+def duplicate_id_report(resolved: DataFrame) -> DataFrame:
+    """Ids of a resolved table that lost rows: id, reason and how many."""
+    return resolved.where("dropped > 0").select("id", F.lit("duplicate_id").alias("reason"),
+                                                F.col("dropped").alias("n"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators import clean, quality, reports
+from tremorlake.plans.common import run_folder, write_snapshot
 from tremorlake.sources import tables
 
 # Window of the time-range example: January 2024, half-open.
@@ -170,7 +171,12 @@ SELECT id, reason, CAST(n AS BIGINT) AS n FROM v WHERE n > 0
 
 
 def resolved_network_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.resolve_duplicate_ids(tables.network_events(spark, data_dir))
+    """One stored row per id; ids that lost rows are written as constraint violations."""
+    folder = run_folder(spark, "resolve_duplicate_ids")
+    kept = write_snapshot(quality.resolve_duplicate_ids(tables.network_events(spark, data_dir)),
+                          f"{folder}/network_events")
+    write_snapshot(quality.duplicate_id_report(kept), f"{folder}/violations")
+    return kept
 
 
 RESOLVE_DUPLICATE_IDS_SQL = """

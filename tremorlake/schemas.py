@@ -67,22 +67,23 @@ TABLES = {
 }
 
 # The part of a GeoJSON FeatureCollection the loads read. Unknown fields are
-# ignored; a wrong type makes the field null rather than failing the batch.
+# ignored. Values of features are read as text and typed one by one, as one value
+# of the wrong type would otherwise mark the whole response as corrupt.
 FEED_PAYLOAD = T.StructType([
     T.StructField("metadata", T.StructType([T.StructField("count", T.LongType())])),
     T.StructField("features", T.ArrayType(T.StructType([
         T.StructField("id", T.StringType()),
         T.StructField("properties", T.StructType([
-            T.StructField("time", T.LongType()),
-            T.StructField("updated", T.LongType()),
+            T.StructField("time", T.StringType()),
+            T.StructField("updated", T.StringType()),
             T.StructField("title", T.StringType()),
-            T.StructField("mag", T.DoubleType()),
+            T.StructField("mag", T.StringType()),
             T.StructField("magType", T.StringType()),
             T.StructField("sources", T.StringType()),
             T.StructField("url", T.StringType()),
         ])),
         T.StructField("geometry", T.StructType([
-            T.StructField("coordinates", T.ArrayType(T.DoubleType())),
+            T.StructField("coordinates", T.ArrayType(T.StringType())),
         ])),
     ]))),
 ])

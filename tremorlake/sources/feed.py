@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake import schemas
+from tremorlake.functions.numbers import plain_number
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(schemas.FEED_PAYLOAD.fields
@@ -20,7 +21,10 @@ _PARSE_SCHEMA = T.StructType(schemas.FEED_PAYLOAD.fields
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread landed documents round-robin so parsing runs in parallel.
+    """Spread few landed documents round-robin so parsing runs in parallel.
+
+    A scan with as many splits as the cluster has cores keeps them, so large
+    inputs are parsed where they are read. Streams are always spread.
 
     Landed files are few and large, so their Parquet splits can put them in
     a single task. Round-robin, not a hash of the document id: copies of one
@@ -29,6 +33,8 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     execution from coalescing the small-looking shuffle back into one task.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() >= n:
+        return df
     return df.repartition(n)
 
 
@@ -60,11 +66,12 @@ def feed_payload_audit(responses: DataFrame) -> DataFrame:
     stands for the response.
     """
     checked = with_payload(spread(responses))
-    ok = F.col("status") == "ok"
+    parsed = F.col("payload").isNotNull() & F.col(f"payload.{CORRUPT}").isNull()
+    listed = parsed & F.col("payload.features").isNotNull()
     per_copy = checked.select(
         "response_id", "http_status", "status",
-        F.when(ok, F.col("payload.metadata.count")).alias("declared"),
-        F.when(ok, F.size("payload.features").cast("bigint")).alias("features"))
+        F.when(parsed, F.col("payload.metadata.count")).alias("declared"),
+        F.when(listed, F.size("payload.features").cast("bigint")).alias("features"))
     return (per_copy.groupBy("response_id")
             .agg(F.any_value("http_status").alias("http_status"),
                  F.any_value("status").alias("status"),
@@ -117,14 +124,14 @@ def feature_rows(checked: DataFrame) -> DataFrame:
     return exploded.select(
         "response_id",
         F.col("f.id").alias("id"),
-        F.col(f"{props}.time").alias("time"),
-        F.col(f"{props}.updated").alias("updated"),
+        F.col(f"{props}.time").try_cast("bigint").alias("time"),
+        F.col(f"{props}.updated").try_cast("bigint").alias("updated"),
         F.col(f"{props}.title").alias("title"),
-        F.col(f"{props}.mag").alias("mag"),
+        plain_number(F.col(f"{props}.mag")).alias("mag"),
         F.col(f"{props}.magType").alias("magType"),
-        F.get(coords, 0).alias("lon"),
-        F.get(coords, 1).alias("lat"),
-        F.get(coords, 2).alias("depth"),
+        plain_number(F.get(coords, 0)).alias("lon"),
+        plain_number(F.get(coords, 1)).alias("lat"),
+        plain_number(F.get(coords, 2)).alias("depth"),
         F.col(f"{props}.sources").alias("sources"),
         F.col(f"{props}.url").alias("url"),
         F.lit(None).cast("string").alias("region"),
