@@ -166,24 +166,30 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     repeat a doc_id share its component.
     """
     rows = stored(profiles(docs, words, percent, ngram_frequencies(docs, words)))
-    filled = rows.where("n_shingles > 0 and doc_id is not null")
+    filled = rows.where("n_shingles > 0 and doc_id is not null") \
+        .select("doc_id", "n_shingles", "same", "alike")
     one_each = filled.groupBy("same").agg(F.min("doc_id").alias("a"))
     equal = filled.select("same", F.col("doc_id").alias("b")).join(one_each, "same") \
         .where("a <> b").select("a", "b")
     distinct = filled.join(one_each.select("same", F.col("a").alias("doc_id")), ["same", "doc_id"])
     groups = distinct.groupBy("alike").agg(F.min("doc_id").alias("hub"))
-    members = stored(distinct.join(groups, "alike").select(
-        "doc_id", "hub", "n_shingles",
-        F.when(F.col("doc_id") == F.col("hub"), F.col("prefix")).alias("prefix"))
-        .dropDuplicates(["doc_id"]))
-
+    members = stored(distinct.join(groups, "alike").select("doc_id", "hub", "same")
+                     .dropDuplicates(["doc_id"]))
+
+    # Prefixes move once, to their group's hub. Most n-grams then have one owner
+    # and go, so each travels with just its owner, and its place and set size as one number.
+    hub_sets = members.where("doc_id = hub").select("doc_id", "same")
+    grams = rows.select("doc_id", "same", "n_shingles", "prefix").join(
+        hub_sets, ["doc_id", "same"]).select(
+        F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("own"), "n_shingles") \
+        .select("gram", "own", (F.shiftleft("n_shingles", 32) + F.col("place")).alias("spot"))
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    size = F.shiftright("spot", 32)
     # Sizes of linked documents differ by one class at most.
-    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent) + 1e-9)
-    entries = members.where("prefix is not null").select(
-        F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("own"), "n_shingles",
-        size_class.alias("class"))
-    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    entries = stored(entries.join(shared, "gram"))
+    entries = stored(grams.join(shared, "gram").select(
+        "gram", "own", size.alias("n_shingles"),
+        (F.col("spot") - F.shiftleft(size, 32)).alias("place"),
+        F.floor(F.log(size) / math.log(100 / percent) + 1e-9).alias("class")))
 
     # From the first n-gram that two sets share, both must go on for long enough to
     # have the needed n-grams in common. Later shared ones leave less, so a pair that
