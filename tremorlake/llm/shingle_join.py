@@ -30,6 +30,9 @@ from tremorlake.llm.texts import WordHasher, mix, slices, text_bytes
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 13
 
+# Marks for the ids whose texts a step needs: fixed in size, so safe to send to all tasks.
+ID_MARKS = 1 << 26
+
 _HASHER: list[WordHasher] = []
 
 
@@ -124,13 +127,32 @@ def profiles(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) -
         run, "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>")
 
 
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """64 marks per number: a mark is set when an id with this remainder occurs."""
+    place = F.pmod("doc_id", F.lit(ID_MARKS))
+    found = (ids.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(doc_id, {ID_MARKS}) % 64 AS INT))"))
+                  .alias("marks")).toPandas())
+    marks = np.zeros(ID_MARKS // 64, dtype=np.int64)
+    marks[found["word"].to_numpy(np.int64)] = found["marks"].to_numpy(np.int64)
+    return marks
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Tasks pass over texts whose id no pair can have, so only the sets of paired
+    documents are moved; the joins drop the few others that share a mark.
+    """
     pairs = stored(pairs)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    marks = marked_ids(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
+            place = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64) % ID_MARKS
+            part = part.filter(pa.array((marks[place >> 6] >> (place & 63) & 1).astype(bool)))
+            if not part.num_rows:
+                continue
             sets = [s.tobytes() for s in ngram_sets(part.column(1), words)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())],
                                              names=["doc_id", "grams"])
@@ -147,9 +169,8 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 [c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]],
                 names=["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi") \
-        .dropDuplicates(["doc_id"])
-    sets = stored(texts.mapInArrow(build, "doc_id long, grams binary"))
+    sets = stored(docs.select("doc_id", "text").where("doc_id is not null")
+                  .mapInArrow(build, "doc_id long, grams binary").dropDuplicates(["doc_id"]))
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y") \
