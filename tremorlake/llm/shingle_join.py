@@ -142,7 +142,8 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     """Those of the pairs (a, b) whose whole sets are similar enough.
 
     Tasks pass over texts whose id no pair can have, so only the sets of paired
-    documents are moved; the joins drop the few others that share a mark.
+    documents are moved; the joins drop the few others that share a mark. Ids
+    in several rows can give a pair more than once.
     """
     pairs = stored(pairs)
     marks = marked_ids(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
@@ -170,7 +171,7 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 names=["a", "b"])
 
     sets = stored(docs.select("doc_id", "text").where("doc_id is not null")
-                  .mapInArrow(build, "doc_id long, grams binary").dropDuplicates(["doc_id"]))
+                  .mapInArrow(build, "doc_id long, grams binary"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y") \
@@ -225,8 +226,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
                 .distinct())
 
-    hubs = entries.groupBy("gram", "class").agg(F.min("own").alias("a"))
-    near = entries.join(hubs, ["gram", "class"]).where("a <> own") \
+    hubs = entries.groupBy("gram", "class").agg(
+        F.min(F.struct("own", "n_shingles", "place")).alias("hub")).select(
+        "gram", "class", F.col("hub.own").alias("a"), F.col("hub.n_shingles").alias("size"),
+        F.col("hub.place").alias("at"))
+    near = entries.join(hubs, ["gram", "class"]).where((F.col("a") != F.col("own")) & long_enough) \
         .select("a", F.col("own").alias("b")).distinct()
     inside = members.where("doc_id <> hub").select(F.col("hub").alias("a"),
                                                    F.col("doc_id").alias("b"))
