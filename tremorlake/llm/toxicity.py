@@ -35,6 +35,9 @@ TRAIN_TOXIC = 1500
 TRAIN_CLEAN = 4500
 TRAIN_CHARS = 20_000
 
+# Clean texts whose letters are counted together, which bounds the memory of training.
+TEXTS_AT_ONCE = 50
+
 # A document counts as toxic from this probability on.
 THRESHOLD = 0.3
 
@@ -161,9 +164,13 @@ def telling_strings(texts: list[bytes], toxic: np.ndarray) -> tuple[list[bytes],
         counts = np.bincount(grams(np.frombuffer(own, np.uint8)), minlength=len(seen))
         seen += counts > 0
         toxic_all += counts.astype(np.int32)
-    clean_text = b" . ".join(texts[i] for i in np.flatnonzero(~toxic)) + b"    "
-    clean_all += np.bincount(grams(np.frombuffer(clean_text, np.uint8)),
-                             minlength=len(seen)).astype(np.int32)
+    plain: set[bytes] = set()
+    others = np.flatnonzero(~toxic)
+    for start in range(0, len(others), TEXTS_AT_ONCE):
+        own = b" . ".join(texts[i] for i in others[start:start + TEXTS_AT_ONCE]) + b"    "
+        clean_all += np.bincount(grams(np.frombuffer(own, np.uint8)),
+                                 minlength=len(seen)).astype(np.int32)
+        plain.update(own.lower().split())
     enough = min(groups // 4, max(3, len(owners) // 100))
     marks = (seen >= enough) & (clean_all <= 0.02 * toxic_all)
     found: set[bytes] = set()
@@ -172,7 +179,7 @@ def telling_strings(texts: list[bytes], toxic: np.ndarray) -> tuple[list[bytes],
             own = grams(np.frombuffer(word, np.uint8)) if len(word) > 3 else ()
             if len(own) and marks[own].any():
                 found.add(word)
-    return sorted(found), sorted(set(clean_text.lower().split()))
+    return sorted(found), sorted(plain)
 
 
 def nystroem(landmarks: list[bytes]) -> np.ndarray:
@@ -242,8 +249,9 @@ def train(labelled: DataFrame, toxic: int = TRAIN_TOXIC, clean: int = TRAIN_CLEA
         machine.table = (basis @ w[:-1]).astype(np.float32)
         order = np.argsort(machine.decisions(data, first, last))
         negatives |= {plain[i] for i in order[-2000:]}
-    column = pa.array(sample["text"].tolist(), pa.string())
-    best = machine.strongest(*text_bytes(column))
+    sampled = pa.RecordBatch.from_arrays([pa.array(sample["text"].tolist(), pa.string())], ["text"])
+    best = np.concatenate([machine.strongest(*text_bytes(part.column(0)))
+                           for part in slices(iter([sampled]))])
     machine.slope, machine.offset = calibrate(best, labels)
     return machine
 
