@@ -236,7 +236,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                                                    F.col("doc_id").alias("b"))
     tried = stored(expand(near).union(inside).distinct())
     links = stored(verified(tried, docs, words, percent))
-    part = connected_components(links)
+    part = connected_components(links.union(equal))
 
     # What is left: pairs in different components, in one group or with a shared n-gram.
     def parts(rows: DataFrame, key: str) -> DataFrame:
@@ -256,10 +256,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     within = grouped.toDF("a", "hub", "x").join(grouped.toDF("b", "hub", "y"), "hub") \
         .where("a < b and x <> y").select("a", "b")
     rest = expand(across).union(within).distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.union(verified(rest, docs, words, percent)).union(equal)
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    return rows.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    # Links found since then join whole components, and there are few of them.
+    late = parts(verified(rest, docs, words, percent), "a") \
+        .select(F.col("component").alias("a"), "b")
+    late = parts(late, "b").select("a", F.col("component").alias("b"))
+    joined = connected_components(late).toDF("component", "whole")
+    return parts(rows.select("doc_id", "n_shingles"), "doc_id").join(joined, "component", "left") \
+        .select("doc_id", "n_shingles", F.coalesce("whole", "component").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
