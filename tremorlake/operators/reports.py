@@ -89,21 +89,24 @@ def _mag_stats(prefix: str = "") -> list[Column]:
 def daily_stats(rows: DataFrame, day: Column | None = None) -> DataFrame:
     """cnt, min, max and mean of mag per day, every day from first to last.
 
-    Days without rows get cnt 0 and null statistics. The calendar comes from
-    ``sequence`` over the one-row span, so its size is bounded by the time
-    span, not by the data.
+    Days without rows get cnt 0 and null statistics. Each day also stands for
+    the empty days up to the next one, so the rows are read once. The ordering
+    runs over one row per day, a table bounded by the time span.
     """
     day = F.to_date(F.col("date_time")) if day is None else day
     mag = F.col("mag")
     daily = (rows.groupBy(day.alias("day"))
              .agg(F.count(F.lit(1)).alias("cnt"), F.min(mag).alias("min"),
-                  F.max(mag).alias("max"), F.avg(mag).alias("mean")))
-    calendar = (daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-                .where(F.col("lo").isNotNull())
-                .select(F.explode(F.sequence("lo", "hi")).alias("day")))
-    return (calendar.join(daily, "day", "left")
-            .select("day", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"),
-                    "min", "max", "mean"))
+                  F.max(mag).alias("max"), F.avg(mag).alias("mean"))
+             .where(F.col("day").isNotNull()))
+    following = F.lead("day").over(Window.orderBy("day"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    filled = daily.withColumn("last", last).select(
+        F.posexplode(F.sequence("day", "last")).alias("empty", "date"), "cnt", "min", "max", "mean")
+    own = F.col("empty") == 0
+    return filled.select(F.col("date").alias("day"),
+                         F.when(own, F.col("cnt")).otherwise(F.lit(0)).cast("bigint").alias("cnt"),
+                         *[F.when(own, F.col(c)).alias(c) for c in ("min", "max", "mean")])
 
 
 def local_daily_stats(rows: DataFrame, zone: str) -> DataFrame:
@@ -175,73 +178,76 @@ def magnitude_center(rows: DataFrame) -> DataFrame:
                     F.median(mag).alias("median"), F.mode(mag, True).alias("mode"))
 
 
+def magnitude_table(rows: DataFrame) -> DataFrame:
+    """One row: n, lo, hi, quartiles q, and values, the distinct magnitudes with their counts.
+
+    Magnitudes have few distinct values, so the row stays small at any number
+    of events. No row for an empty input.
+    """
+    counts = rows.groupBy("mag").agg(F.count(F.lit(1)).alias("w"))
+    quartiles = F.percentile("mag", F.array(F.lit(0.25), F.lit(0.75)), F.col("w"))
+    return counts.agg(
+        F.sum("w").alias("n"), F.min("mag").alias("lo"), F.max("mag").alias("hi"),
+        quartiles.alias("q"),
+        F.sort_array(F.collect_list(F.struct("mag", "w"))).alias("values")).where("n > 0")
+
+
 def magnitude_histogram(rows: DataFrame, max_bins: int = 50) -> DataFrame:
     """Equal-width density histogram with Freedman-Diaconis bins, capped at ``max_bins``.
 
-    One aggregate gives n, min, max and the exact quartiles; the bin count
-    and edges are then scalar values, each row gets its bin by arithmetic and
-    one more aggregate counts the bins.
+    Statistics and bins both come from the counts per distinct magnitude, so
+    the rows are read once.
     """
-    mag = F.col("mag")
-    q = F.percentile(mag, F.array(F.lit(0.25), F.lit(0.75)))
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min(mag).alias("lo"),
-                     F.max(mag).alias("hi"), q.alias("q"))
     n, lo, hi = F.col("n"), F.col("lo"), F.col("hi")
+    width = hi - lo
     iqr = F.get(F.col("q"), 1) - F.get(F.col("q"), 0)
     h = F.lit(2.0) * iqr * F.pow(n, F.lit(-1.0 / 3.0))
-    k_fd = F.ceil((hi - lo) / h)
+    k_fd = F.ceil(width / h)
     k_sqrt = F.floor(F.sqrt(n))
     k = F.greatest(F.least(F.lit(max_bins), F.when(h > 0, k_fd).otherwise(k_sqrt)), F.lit(1))
-    params = (stats.where(n > 0)
-              .select("n", "lo", "hi", F.when(hi == lo, F.lit(1)).otherwise(k)
-                      .cast("int").alias("k")))
-    p_n, p_lo, p_hi, p_k = (params.select(c).scalar() for c in ("n", "lo", "hi", "k"))
-    width = p_hi - p_lo
-    binned = F.when(width == 0, F.lit(1)).otherwise(
-        F.least(F.floor((mag - p_lo) * p_k / width) + 1, p_k)).cast("int")
-    counts = rows.groupBy(binned.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    bins = params.select(F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"),
-                         "n", "lo", "hi", "k")
-    w = F.col("hi") - F.col("lo")
-    lower = F.col("lo") + (F.col("bin") - 1) * w / F.col("k")
-    upper = F.col("lo") + F.col("bin") * w / F.col("k")
-    cnt = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
-    density = F.when(w > 0, cnt / (F.col("n") * (w / F.col("k"))))
-    return (bins.join(counts, "bin", "left")
-            .select("bin", lower.alias("lower"), upper.alias("upper"), cnt.alias("count"),
-                    density.alias("density")))
+    params = magnitude_table(rows).select(
+        "n", "lo", "hi", "values", F.when(hi == lo, F.lit(1)).otherwise(k).cast("int").alias("k"))
+    k = F.col("k")
+
+    def binned(value: Column) -> Column:
+        place = F.when(width == 0, F.lit(1)).otherwise(
+            F.least(F.floor((value["mag"] - lo) * k / width) + 1, k))
+        return F.struct(place.cast("int").alias("bin"), value["w"].alias("w"))
+
+    bins = params.withColumn("values", F.transform("values", binned)).select(
+        "*", F.explode(F.sequence(F.lit(1), k)).alias("bin"))
+    cnt = F.aggregate(F.filter("values", lambda v: v["bin"] == F.col("bin")),
+                      F.lit(0).cast("bigint"), lambda total, v: total + v["w"])
+    bins = bins.withColumn("count", cnt)
+    return bins.select(
+        "bin", (lo + (F.col("bin") - 1) * width / k).alias("lower"),
+        (lo + F.col("bin") * width / k).alias("upper"), "count",
+        F.when(width > 0, F.col("count") / (n * (width / k))).alias("density"))
 
 
 def magnitude_density(rows: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of magnitude on ``points`` grid points, Scott's bandwidth.
 
-    Rows are first counted per distinct magnitude; each distinct value then
-    contributes its weighted kernel to every grid point, and the grid is
-    summed by a partial aggregate. Work grows with distinct values, not rows.
+    Each distinct magnitude adds its weighted kernel to every grid point, so
+    the rows are read once and the work grows with distinct values.
     """
-    mag = F.col("mag")
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(mag).alias("s"),
-                     F.min(mag).alias("lo"), F.max(mag).alias("hi"))
-    n, s = F.col("n"), F.col("s")
-    b = s * F.pow(n, F.lit(-0.2))
-    params = stats.where(s > 0).select(
-        "n", b.alias("b"), (F.col("lo") - 3 * b).alias("x0"), (F.col("hi") + 3 * b).alias("x1"))
-    p_n, p_b, p_x0, p_x1 = (params.select(c).scalar() for c in ("n", "b", "x0", "x1"))
-    norm = F.lit(1.0) / (p_n * p_b * F.lit(math.sqrt(2.0 * math.pi)))
-    distinct = (rows.groupBy("mag").agg(F.count(F.lit(1)).alias("w"))
-                .select("mag", "w", p_b.alias("_b"), p_x0.alias("_x0"),
-                        ((p_x1 - p_x0) / F.lit(points - 1)).alias("_step"))
-                .where(F.col("_b").isNotNull()))
-
-    def contribution(i: Column) -> Column:
-        x = F.col("_x0") + (i - 1) * F.col("_step")
-        z = (x - F.col("mag")) / F.col("_b")
-        return F.struct(i.alias("i"), x.alias("x"), (F.col("w") * F.exp(-(z * z) / 2)).alias("k"))
-
-    grid = F.transform(F.sequence(F.lit(1), F.lit(points)), contribution)
-    terms = distinct.select(F.explode(grid).alias("g")).select("g.*")
-    return (terms.groupBy("i").agg(F.first("x").alias("x"), F.sum("k").alias("s"))
-            .select(F.col("i").cast("int").alias("i"), "x", (F.col("s") * norm).alias("density")))
+    n, b, zero = F.col("n"), F.col("b"), F.lit(0.0)
+    mean = F.aggregate("values", zero, lambda total, v: total + v["w"] * v["mag"]) / n
+    squares = F.aggregate("values", zero, lambda total, v: total + v["w"] * F.pow(
+        v["mag"] - F.col("mean"), F.lit(2.0)))
+    spread = magnitude_table(rows).withColumn("mean", mean) \
+        .withColumn("s", F.when(n > 1, F.sqrt(squares / (n - 1)))).where("s > 0") \
+        .withColumn("b", F.col("s") * F.pow(n, F.lit(-0.2)))
+    start, end = F.col("lo") - 3 * b, F.col("hi") + 3 * b
+    grid = spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("i")) \
+        .withColumn("x", start + (F.col("i") - 1) * ((end - start) / F.lit(points - 1)))
+
+    def kernel(total: Column, v: Column) -> Column:
+        z = (F.col("x") - v["mag"]) / b
+        return total + v["w"] * F.exp(-(z * z) / 2)
+
+    norm = F.lit(1.0) / (n * b * F.lit(math.sqrt(2.0 * math.pi)))
+    return grid.select("i", "x", (F.aggregate("values", zero, kernel) * norm).alias("density"))
 
 
 def monthly_summary(rows: DataFrame) -> DataFrame:
