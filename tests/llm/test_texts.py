@@ -68,6 +68,16 @@ def test_encoding_equals_the_library(odd_texts, name):
     assert [np.frombuffer(c, "<u4").tolist() for c in found] == expected
 
 
+def test_word_codes_join_to_those_of_whole_texts(odd_texts):
+    path = bpe.vocabulary_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    texts = [t or "" for t in odd_texts] + ["e \u0301 ΟΔΟΣ ΟΔΟΣ. a<|endoftext|>b\u00a0c\r\n\td"]
+    expected = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
+                for t in texts]
+    assert packing.WordCodes(path).encode(texts) == expected
+
+
 def test_decoding_gives_the_text_back(spark, odd_texts):
     rows = bpe.encoding_digests(documents(spark, odd_texts),
                                 bpe.vocabulary_path("byte_bpe_50k.json")).collect()

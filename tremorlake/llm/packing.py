@@ -8,6 +8,7 @@ leaves the least behind, measured over the three residuals together.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tremorlake.llm.bpe import encoder, vocabulary_path
+from tremorlake.llm.bpe import vocabulary_path
 from tremorlake.llm.stored import stored
 from tremorlake.llm.texts import slices
 
@@ -28,6 +30,44 @@ GROUP_PIECES = 20_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+# Encoded words that one Python worker keeps; beyond it the cache starts anew.
+CACHED_WORDS = 1_500_000
+
+
+class WordCodes:
+    """Encodes texts with a vocabulary that drops white space, each distinct word once.
+
+    In such a vocabulary no token reaches over a blank, so the ids of a text are
+    those of its words in order.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, little-endian unsigned 32-bit."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        fresh = list(set().union(*split) - self.known.keys())
+        codes = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        self.known.update(zip(fresh, (array("I", code.ids).tobytes() for code in codes)))
+        known = self.known.__getitem__
+        return [b"".join(map(known, words)) for words in split]
+
+
+_CODES: dict[str, WordCodes] = {}
+
+
+def word_codes(vocabulary: str) -> WordCodes:
+    """The worker's encoder for a vocabulary file, built once."""
+    if vocabulary not in _CODES:
+        _CODES[vocabulary] = WordCodes(vocabulary)
+    return _CODES[vocabulary]
+
 
 def document_pieces(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS,
                     end_id: int = 0) -> DataFrame:
@@ -39,10 +79,10 @@ def document_pieces(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOK
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(vocabulary)
+        encoder = word_codes(vocabulary)
         for part in slices(batches):
             rows = []
-            codes = bpe.encode([t or "" for t in part.column(1).to_pylist()])
+            codes = encoder.encode([t or "" for t in part.column(1).to_pylist()])
             for doc_id, code in zip(part.column(0).to_pylist(), codes):
                 ids = code + end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
