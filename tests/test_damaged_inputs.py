@@ -62,6 +62,17 @@ def test_odd_pages_stand_next_to_a_normal_one(spark):
     assert reasons == {(3, 1): "number", (3, 2): "number", (3, 3): "magnitude"}
 
 
+def test_tables_inside_cells_are_text_of_their_cell(spark):
+    header = ["UTC Time", "Lat", "Zona"]
+    small = "<table border=1><tr><td>Isla</td></tr><tr><td><table><tr><td>Mona</td></tr></table></td></tr></table>"
+    html = page(header, ["1", "18.1", small], ["2", "18.2", "b"]) \
+        + "<table><tr><td>Eventos: 2</td></tr></table>"
+    landed = spark.createDataFrame([(1, None, None, None, "q", html)], schemas.CATALOG_PAGES)
+    cells = {r["row_index"]: r["cells"] for r in catalog_pages.html_catalog_scan(landed).collect()}
+    assert {i: (c["UTC Time"], c["Lat"], c["Zona"].split()) for i, c in cells.items()} == {
+        1: ("1", "18.1", ["Isla", "Mona"]), 2: ("2", "18.2", ["b"])}
+
+
 def test_centroids_of_flat_and_repeated_polygons(spark):
     square, flat = "0,0,0 2,0,0 2,2,0 0,2,0 0,0,0", "0,0,0 1,1,0 0,0,0 0,0,0"
     placemarks = spark.createDataFrame(

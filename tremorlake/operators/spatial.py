@@ -24,9 +24,6 @@ from tremorlake.functions.geometry import ring_edges
 DEFAULT_BAND_HEIGHT = 0.02
 # Width in degrees of the longitude cells that split each band.
 DEFAULT_CELL_WIDTH = 0.1
-# Largest band index (in edge entries) that is broadcast; beyond it the
-# index is shuffle-joined on the band and adaptive execution splits hot bands.
-MAX_BROADCAST_EDGES = 2_000_000
 
 
 def band_of(lat: Column, band_height: float) -> Column:
@@ -110,12 +107,6 @@ def _containing(hits: Column) -> Column:
     return F.array_sort(F.array_except(odd, touched))
 
 
-def _should_broadcast(index: DataFrame) -> bool:
-    """Broadcast only an index whose edge entries are counted and bounded."""
-    entries = index.agg(F.sum(F.size("_edges")).alias("n")).first()["n"] or 0
-    return entries <= MAX_BROADCAST_EDGES
-
-
 def label_points(points: DataFrame, polygons: DataFrame, lon: str = "lon", lat: str = "lat",
                  band_height: float = DEFAULT_BAND_HEIGHT,
                  cell_width: float = DEFAULT_CELL_WIDTH) -> DataFrame:
@@ -125,8 +116,6 @@ def label_points(points: DataFrame, polygons: DataFrame, lon: str = "lon", lat:
     no polygon contains the point. Every input row is kept.
     """
     index = band_index(polygons, band_height, cell_width)
-    if _should_broadcast(index):
-        index = F.broadcast(index)
     keyed = (points.withColumn("_band", band_of(F.col(lat), band_height))
              .withColumn("_cell", cell_of(F.col(lon), cell_width)))
     joined = keyed.join(index, ["_band", "_cell"], "left")
@@ -169,18 +158,15 @@ def label_smallest(points: DataFrame, polygons: DataFrame, keep_unmatched: bool,
     return labelled.drop("regions", "n_regions")
 
 
-def event_points(quake: DataFrame, network: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct (catalog, id, lon, lat) of both stored catalogs, spread for labelling.
+def event_points(quake: DataFrame, network: DataFrame) -> DataFrame:
+    """Distinct (catalog, id, lon, lat) of both stored catalogs.
 
-    The distinct combines repeats on the map side; the points are then
-    spread round-robin over ``partitions`` tasks (default: the cluster's
-    parallelism), because the containment test costs far more CPU per row
-    than the small rows suggest to adaptive partition coalescing.
+    The distinct combines repeats on the map side, and its shuffle is the only one:
+    labelling runs on the partitions that it leaves.
     """
     usgs = quake.select(F.lit("usgs").alias("catalog"), "id", "lon", "lat")
     prsn = network.select(F.lit("prsn").alias("catalog"), "id", "lon", "lat")
-    n = partitions or quake.sparkSession.sparkContext.defaultParallelism
-    return usgs.unionByName(prsn).distinct().repartition(n)
+    return usgs.unionByName(prsn).distinct()
 
 
 def unassigned_points(points: DataFrame, polygons: DataFrame) -> DataFrame:

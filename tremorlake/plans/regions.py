@@ -222,9 +222,10 @@ def region_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready features with centroid, event count and colour class, one per line."""
     placemarks = tables.region_placemarks(spark, data_dir)
     layer = maps.region_count_layer(report_rows(spark, data_dir), placemarks)
-    features = maps.region_features(placemarks, ["count", "class"], layer)
-    path = run_folder(spark, "region_map_export")
-    features.select("feature").write.text(path)
+    folder = run_folder(spark, "region_map_export")
+    features = write_snapshot(maps.region_features(placemarks, ["count", "class"], layer),
+                              f"{folder}/features")
+    features.select("feature").write.text(f"{folder}/geojson")
     return features.select("name", "lat", "lon", "count", "class", "feature")
 
 
