@@ -215,6 +215,15 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert held and all(r["score"] > r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, ENGLISH, 50) for _ in range(210)] + ["le chat dort " * 16] * 30
+    docs = documents(spark, texts)
+    one, many = ({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, own).collect()}
+                 for own in (docs.coalesce(1), docs.repartitionByRange(8, "doc_id")))
+    assert many == pytest.approx(one, rel=1e-4)
+
+
 def test_page_text_leaves_out_furniture(spark):
     article = "<article><h1>A &amp; B</h1><p>One <b>bo</b>ld<br>line</p><div class='ad'>Buy<div>x</div></div><p>Two</article>"
     bare = "<div>Site name</div><p>{}</p><p>Same closing words</p>"

@@ -6,8 +6,8 @@ three words, and of the last two together, gives the class; counts over the
 whole training text give the share. The most frequent words are classes of their
 own, so the softmax predicts them one by one; others are classed by spelling.
 
-Tasks train on their own part of the text by gradient steps, and the model is
-the mean of theirs. Counts of frequent words travel with the model, and all
+Each training round sums what every feature is followed by over all texts, so
+the model does not depend on how they are partitioned. Counts of frequent words travel with the model, and all
 others are looked up by a join, so the vocabulary may grow with the corpus.
 """
 
@@ -43,8 +43,12 @@ PAIRS = 4096
 FEATURES = 3 * CONTEXTS + PAIRS
 
 BATCH = 8192
+WIDE_BATCH = 8 * BATCH
 MERGE_WORDS = 1 << 21
 
+# Training tokens per task at least, so that the sums of a task stay below its text.
+TASK_TOKENS = 1 << 20
+
 _HASHER: list[WordHasher] = []
 
 
@@ -206,70 +210,85 @@ def token_stream(column: pa.Array, vocabulary: Vocabulary) -> Stream:
 
 
 def class_scores(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """(class, token): log of each class's weight, the greatest of a token being 0."""
     total = weights.take(features[0], axis=0)
     for one in features[1:]:
         total += weights.take(one, axis=0)
     total += bias
-    total -= total.max(axis=1, keepdims=True)
+    total = np.ascontiguousarray(total.T)
+    total -= total.max(axis=0)
     return total
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float = 0.5) -> np.ndarray:
-    """Weights (feature, class): each round, tasks step through all their text and are averaged."""
-    bias = np.log((vocabulary.class_tokens + 1) / (vocabulary.class_tokens + 1).sum()) \
-        .astype(np.float32)
-    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
-    rows_of = np.array_split(np.arange(FEATURES), 64)
+def feature_sums(docs: DataFrame, vocabulary: Vocabulary, model: np.ndarray | None = None) -> np.ndarray:
+    """(feature, class): how often the class follows the feature in all texts.
+
+    With a model, how often the model expects it there.
+    """
+    parts = np.array_split(np.arange(CLASSES), 32)
 
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights.copy(), np.ones(FEATURES, dtype=np.float32)
-        tokens = 0
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, FEATURES))
         for part in slices(batches):
             stream = token_stream(part.column(0), vocabulary)
-            for start in range(0, len(stream.classes), BATCH):
-                classes = stream.classes[start:start + BATCH]
-                features = stream.features[:, start:start + BATCH]
-                error = np.exp(class_scores(own, features, bias))
-                error /= error.sum(axis=1, keepdims=True)
-                error[np.arange(len(classes)), classes] -= 1
-                for one in features:
-                    order = np.argsort(one, kind="stable")
-                    ordered = one[order]
-                    heads = np.flatnonzero(np.diff(ordered, prepend=-1))
-                    rows = ordered[heads]
-                    seen[rows] += np.diff(heads, append=len(one))
-                    own[rows] -= (rate / np.sqrt(seen[rows] * np.diff(heads, append=len(one))))[
-                        :, None] * np.add.reduceat(error[order], heads, axis=0)
-                tokens += len(classes)
-        if tokens:
+            if model is None:
+                for one in stream.features:
+                    total += np.bincount(stream.classes * FEATURES + one,
+                                         minlength=total.size).reshape(total.shape)
+                continue
+            for wide in range(0, len(stream.classes), WIDE_BATCH):
+                features = stream.features[:, wide:wide + WIDE_BATCH]
+                share = np.empty((CLASSES, features.shape[1]), dtype=np.float32)
+                for start in range(0, features.shape[1], BATCH):
+                    own = np.exp(class_scores(model[:-1], features[:, start:start + BATCH], model[-1]))
+                    share[:, start:start + BATCH] = own / own.sum(axis=0)
+                places = features.ravel()
+                for own, one in zip(total, share):
+                    own += np.bincount(places, np.tile(one, len(features)), FEATURES)
+        if total.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows_of)), pa.int32()),
-                 pa.array([own[r].tobytes() for r in rows_of]),
-                 pa.array([tokens] * len(rows_of), pa.int64())], names=["part", "weights", "tokens"])
+                [pa.array(range(len(parts)), pa.int32()),
+                 pa.array([total[p].astype(np.float32).tobytes() for p in parts])],
+                names=["part", "sums"])
 
-    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
-        tokens: dict[int, int] = {}
         for batch in batches:
-            for part, own, n in zip(*(c.to_pylist() for c in batch.columns)):
-                total[part] = total.get(part, 0.0) + np.frombuffer(own, np.float32) * float(n)
-                tokens[part] = tokens.get(part, 0) + n
+            for part, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.frombuffer(own.as_buffer(), np.float32)
+                total[part] = total.get(part, 0.0) + own.astype(np.float64)
         if total:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int32()),
-                 pa.array([(t / tokens[p]).astype(np.float32).tobytes() for p, t in total.items()]),
-                 pa.array([tokens[p] for p in total], pa.int64())],
-                names=["part", "weights", "tokens"])
-
-    shape = "part int, weights binary, tokens long"
-    for _ in range(rounds):
-        found = docs.select("text").mapInArrow(steps, shape).repartition("part") \
-            .mapInArrow(mean, shape).collect()
-        weights = weights.copy()
-        for row in found:
-            weights[rows_of[row["part"]]] = np.frombuffer(
-                row["weights"], np.float32).reshape(-1, CLASSES)
-    return np.vstack([weights, bias[None]])
+                [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()])],
+                names=["part", "sums"])
+
+    shape = "part int, sums binary"
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, vocabulary.tokens // TASK_TOKENS)
+    found = np.zeros((CLASSES, FEATURES))
+    for row in docs.select("text").coalesce(tasks).mapInArrow(sums, shape).repartition("part") \
+            .mapInArrow(add, shape).collect():
+        found[parts[row["part"]]] = np.frombuffer(row["sums"]).reshape(-1, FEATURES)
+    return found.T
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary,
+          steps: tuple[float, ...] = (0.5, 0.25, 0.25)) -> np.ndarray:
+    """Weights (feature, class) by iterative scaling, and the bias in a last row.
+
+    Each round moves every weight towards the ratio of what follows its feature
+    in all texts to what the model expects there. Four features act on a word,
+    so steps of a quarter never overshoot; the first, from no weights, is longer.
+    """
+    share = (vocabulary.class_tokens + 1) / (vocabulary.class_tokens + 1).sum()
+    model = np.zeros((FEATURES + 1, CLASSES), dtype=np.float32)
+    model[-1] = np.log(share)
+    counted = feature_sums(docs, vocabulary)
+    expected = counted.sum(axis=1, keepdims=True) * share
+    for done, step in enumerate(steps):
+        if done:
+            expected = feature_sums(docs, vocabulary, model)
+        model[:-1] += step * np.log((counted + 1) / (expected + 1))
+    return model
 
 
 def partial_scores(docs: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -> DataFrame:
@@ -287,8 +306,8 @@ def partial_scores(docs: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -
             for start in range(0, size, BATCH):
                 classes = stream.classes[start:start + BATCH]
                 total = class_scores(weights, stream.features[:, start:start + BATCH], bias)
-                own = total[np.arange(len(classes)), classes]
-                score[start:start + BATCH] = (own - np.log(np.exp(total).sum(axis=1))) / np.log(10)
+                own = total[classes, np.arange(len(classes))]
+                score[start:start + BATCH] = (own - np.log(np.exp(total).sum(axis=0))) / np.log(10)
             score -= vocabulary.class_log_total[stream.classes]
             score += np.where(stream.classes > END_CLASS, stream.known_log, 0.0)
             heads = np.concatenate([[0], stream.ends[:-1] + 1])
