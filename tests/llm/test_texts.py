@@ -161,6 +161,15 @@ def test_near_embeddings_match_brute_force(spark, monkeypatch):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+def test_embeddings_link_within_every_length(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 2)
+    rows = [(i, [1.0, 0.01 * i]) for i in range(6)] + [(i, [1.0, 0.0, 0.01 * i]) for i in range(6, 9)]
+    vectors = spark.createDataFrame([*rows, (9, [1.0] * 5)], "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"])
+             for r in embedding_dedup.near_duplicates(vectors).collect()}
+    assert found == {**{i: (5, 0) for i in range(6)}, **{i: (2, 6) for i in range(6, 9)}, 9: (0, 9)}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     langs = ["en" if i % 2 else "fr" for i in range(300)]

@@ -58,38 +58,50 @@ def comparable(vectors: DataFrame) -> DataFrame:
 
 
 def find_links(distinct: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links among distinct vectors (id, copies, embedding), all equally long.
+    """Links among distinct vectors (id, copies, embedding) of the same length.
 
-    Rows are (a, b, links): to a vector's count add `links`, and a is linked
+    Every length has cells of its own, numbered on from those of shorter vectors. Rows are (a, b, links): to a vector's count add `links`, and a is linked
     with b, directly or through others, where b is not null.
     """
-    spark = distinct.sparkSession
-    total = distinct.count()
-    cells = min(MAX_CELLS, max(1, math.ceil(total / BLOCK)))
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(cells * SAMPLE_PER_CELL).toPandas()
-    if sample.empty:
-        return spark.createDataFrame([], "a long, b long, links long")
-    centroids = spherical_kmeans(unit_vectors(sample["embedding"]), cells)
-    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 1e-12))
+    size = F.size("embedding")
+    totals = distinct.groupBy(size.alias("length")).count().orderBy("length").collect()
+    fitted: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}  # first cell, centroids, distances
+    n_cells = 0
+    for length, total in totals:
+        cells = min(MAX_CELLS, math.ceil(total / BLOCK))
+        centroids = np.zeros((1, length))  # one cell takes every vector
+        if cells > 1:
+            sample = distinct.where(size == length).orderBy(F.xxhash64("id"), "id") \
+                .limit(cells * SAMPLE_PER_CELL).toPandas()
+            centroids = spherical_kmeans(unit_vectors(sample["embedding"]), cells)
+        apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 1e-12))
+        fitted[length] = n_cells, centroids, apart
+        n_cells += len(centroids)
     # An angle within the threshold crosses a border this far off at most.
     reach = math.sqrt(1 - threshold * threshold) + 1e-9
 
-    def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def by_length(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
         for batch in batches:
+            yield from batch.groupby(batch["embedding"].map(len))
+
+    def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for length, batch in by_length(batches):
+            first, centroids, _ = fitted[length]
             near = unit_vectors(batch["embedding"]) @ centroids.T
-            yield batch.assign(cell=near.argmax(axis=1))
+            yield batch.assign(cell=first + near.argmax(axis=1))
 
     placed = distinct.mapInPandas(home, "id long, copies long, embedding array<float>, cell int")
     sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
-    blocks = np.array([math.ceil(sizes.get(c, 0) / BLOCK) for c in range(len(centroids))])
+    blocks = np.array([math.ceil(sizes.get(c, 0) / BLOCK) for c in range(n_cells)])
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each vector once as held in its block, and once for every block it is compared with."""
-        for batch in batches:
+        for length, batch in by_length(batches):
+            first, centroids, apart = fitted[length]
             near = unit_vectors(batch["embedding"]) @ centroids.T
             own = near.argmax(axis=1)
             # Counts can change with the sum order of a product, so a cell never has no block.
-            many = np.maximum(blocks, 1)
+            many = np.maximum(blocks[first:first + len(centroids)], 1)
             block = batch["id"].to_numpy() % many[own]
             gap = (near[np.arange(len(own)), own][:, None] - near) / apart[own]
             later = np.arange(len(many))[None] > own[:, None]
@@ -105,7 +117,7 @@ def find_links(distinct: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 for start in range(0, len(rows), 10_000):
                     cut = slice(start, start + 10_000)
                     out = batch.iloc[rows[cut]][["id", "copies", "embedding"]].copy()
-                    out["cell"], out["block"] = to_cell[cut], to_block[cut]
+                    out["cell"], out["block"] = first + to_cell[cut], to_block[cut]
                     out["role"] = min(role, 1)
                     out["inside"] = (role == 1) & (to_block[cut] == block[rows[cut]])
                     yield out
@@ -170,16 +182,14 @@ def find_links(distinct: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
-    Vectors link when their cosine reaches the threshold. `component_id` is the
+    Vectors of one length link when their cosine reaches the threshold. `component_id` is the
     smallest vec_id reachable by links, and that vector is kept. Equal vectors
-    are compared as one and counted apart. Vectors that are null, zero, not
-    finite, or shorter than the longest link with nothing; a null vec_id is
-    returned as it is. Rows that repeat a vec_id and vector count as one.
+    are compared as one and counted apart. Vectors that are null, zero or not
+    finite link with nothing; a null vec_id is returned as it is. Rows that repeat a vec_id and vector count as one.
     """
     usable = comparable(vectors)
-    dims = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
     groups = stored(
-        usable.where(F.size("embedding") == dims).distinct()
+        usable.distinct()
         .groupBy(F.col("embedding").cast("array<float>").alias("embedding"))
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     found = stored(find_links(groups.select("id", "copies", "embedding"), threshold))
