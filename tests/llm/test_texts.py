@@ -247,6 +247,17 @@ def test_page_text_leaves_out_furniture(spark):
     assert "First" in found[2] and "Second" in found[3]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Site name</div><p>{}</p>"
+    rows = [(1, "http://h/a?x", page.format("One")), (2, "http://h/a?y", page.format("One")),
+            (3, "http://h/b", page.format("Two")), (4, "http://k/a", page.format("Three")),
+            (5, "http://k/a", page.format("Three"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert "One" in found[1] and "One" in found[2] and "Two" in found[3]
+    assert found[4] == found[5] == "Site name\nThree"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):

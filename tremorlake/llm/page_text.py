@@ -2,8 +2,8 @@
 
 Markup names most of what surrounds an article: menus, footers, adverts, forms.
 Where a page has no article element, the rest of its furniture shows in the
-lines that it shares with the page of the same host whose URL path is nearest;
-these lines are found by a longest common subsequence and deleted. Lines
+lines that it shares with the page of the same host whose URL path is nearest,
+leaving out copies of itself; these lines are found by a longest common subsequence and deleted. Lines
 inside an article are never deleted for being shared, as articles quote and
 repeat one another.
 """
@@ -14,6 +14,7 @@ import html
 import os
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,9 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row; blocks of text joined by newlines.
 
-    Pages are laid out by host and URL path, and each looks at its neighbours
-    there; the first and last page of a partition have only one. A null or
+    Pages are laid out by host and URL path, and each looks at the nearest pages
+    with other lines on both sides there; the first and last of a partition have
+    only one side. A null or
     empty page has empty text. Pages alone on their host, or without a URL
     that names a host, keep every line that markup does not rule out.
     """
@@ -136,16 +138,21 @@ def main_text(pages: DataFrame) -> DataFrame:
                 yield (page_id, url, host, path, *page_lines(page or ""))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(before, row, after) -> tuple:
-            page_id, url, host, path, lines, article = row
-            if not article and host:
-                near = [n for n in (before, after) if n and n[2] == host]
-                if near:
-                    other = max(near, key=lambda n: len(os.path.commonprefix([n[3], path])))
-                    gone = shared_lines(lines, other[4])
-                    lines = [line for i, line in enumerate(lines) if i not in gone]
-            text = "\n".join(lines)
-            return page_id, url, text, len(text)
+        def results(before, own, after) -> Iterator[tuple]:
+            host, lines, pages = own
+            near = [(path, other[1]) for other, path in (
+                (before, before and before[2][-1][2]), (after, after and after[2][0][2]))
+                if other and host and other[0] == host]
+            texts: dict[int | None, str] = {}
+            for page_id, url, path, article in pages:
+                side = None
+                if near and not article:
+                    side = max(range(len(near)),
+                               key=lambda n: len(os.path.commonprefix([near[n][0], path])))
+                if side not in texts:
+                    gone = set() if side is None else shared_lines(lines, near[side][1])
+                    texts[side] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+                yield page_id, url, texts[side], len(texts[side])
 
         def batch(done: list[tuple]) -> pa.RecordBatch:
             kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
@@ -153,17 +160,24 @@ def main_text(pages: DataFrame) -> DataFrame:
                 [pa.array(c, k) for c, k in zip(zip(*done), kinds)],
                 names=["page_id", "url", "text", "n_chars"])
 
-        before, row, done, size = None, None, [], 0
-        for after in rows(batches):
-            if row:
-                done.append(result(before, row, after))
-                size += done[-1][3]
-            before, row = row, after
+        def compared() -> Iterator[tuple]:
+            before, own = None, None
+            for (host, lines), same in groupby(rows(batches), key=lambda row: (row[2], row[4])):
+                after = host, lines, [(row[0], row[1], row[3], row[5]) for row in same]
+                if own:
+                    yield from results(before, own, after)
+                before, own = own, after
+            if own:
+                yield from results(before, own, None)
+
+        done, size = [], 0
+        for row in compared():
+            done.append(row)
+            size += row[3]
             if size > 1 << 20:
                 yield batch(done)
                 done, size = [], 0
-        if row:
-            done.append(result(before, row, None))
+        if done:
             yield batch(done)
 
     return (placed.repartitionByRange("host", "path", "page_id")
