@@ -258,6 +258,19 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found[4] == found[5] == "Site name\nThree"
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<p class=ad>Buy<p>One</p><p>Two</p>", ["One", "Two"]),
+    ("<ul><li class=share>Share<li>One</li><li>Two</li></ul><p>Three</p>", ["One", "Two", "Three"]),
+    ("<div><nav>Menu</div><p>One</p>", ["One"]),
+    ("<form><input>Find<article><p>One</p></article>", ["One"]),
+    ("<aside>More<article>Teaser</article></aside><p>One</p>", ["One"]),
+    ("<head><meta charset=x><body><p>One", ["One"]),
+    ("<ul class=menu><li>A<ul><li>B</ul><li>C</ul>One", ["One"]),
+    ("<nav>Menu", [])])
+def test_furniture_ends_where_html_closes_it(page, lines):
+    assert page_text.page_lines(page)[0] == lines
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):

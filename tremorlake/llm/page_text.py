@@ -13,6 +13,8 @@ from __future__ import annotations
 import html
 import os
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -35,6 +37,22 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 
+# Elements whose start closes an open one of these names, unless a boundary lies between.
+CELLS, ROWS = {"td", "th"}, {"tr", "td", "th"}
+SECTIONS = {"thead", "tbody", "tfoot", *ROWS}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": (ROWS, {"table"}),
+    "thead": (SECTIONS, {"table"}), "tbody": (SECTIONS, {"table"}), "tfoot": (SECTIONS, {"table"})}
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "div", "dl",
+    "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
+    "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table",
+    "ul"}
+PARAGRAPH = ({"p"}, {"button", "table", "td", "th", "caption", "object"})
+NOTHING: tuple[set[str], set[str]] = (set(), set())
+IN_HEAD = {"base", "link", "meta"}
+
 # Words in class, id or role that name page furniture.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
@@ -53,11 +71,65 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return any(w in FURNITURE_WORDS for w in words)
 
 
+def element_ends(tags: list[re.Match]) -> list[int]:
+    """For each start tag, the place in `tags` of the tag that ends its element.
+
+    Besides its own end tag, that is one that closes it by the rules of HTML: a
+    next item or paragraph, or the end of its parent. An element that is not
+    closed by its own tag ends at the next article at the latest.
+    """
+    ends, stack, count = list(range(len(tags))), [], Counter()
+    articles = [i for i, tag in enumerate(tags) if not tag[1] and tag[2].lower() in ARTICLES]
+
+    def close(depth: int, at: int, own: bool) -> None:
+        """Close all elements from this depth on; the outermost by its own tag, or not."""
+        while len(stack) > depth:
+            name, start = stack.pop()
+            count[name] -= 1
+            ends[start] = at
+            if not own or len(stack) > depth:
+                later = bisect_right(articles, start)
+                ends[start] = min([at, *articles[later:later + 1]])
+
+    def depth_of(names: set[str], boundary: set[str], inline: bool = False) -> int | None:
+        if any(count[name] for name in names):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] in names:
+                    return depth
+                if stack[depth][0] in boundary or inline and stack[depth][0] not in INLINE:
+                    return None
+        return None
+
+    for i, tag in enumerate(tags):
+        name = tag[2].lower()
+        if tag[1]:
+            boundary = set() if name in SECTIONS or name == "table" else {"table", *CELLS}
+            if name == "li":
+                boundary = {"ul", "ol", "menu"}
+            # An end tag of running text closes no block inside its element.
+            depth = depth_of({name}, boundary, name in INLINE)
+            if depth is not None:
+                close(depth, i, True)
+            continue
+        if stack and stack[-1][0] == "head" and name not in IN_HEAD:
+            close(len(stack) - 1, i, False)
+        for names, boundary in (PARAGRAPH if name in ENDS_PARAGRAPH else NOTHING,
+                                IMPLIED_ENDS.get(name, NOTHING)):
+            depth = depth_of(names, boundary)
+            if depth is not None:
+                close(depth, i, False)
+        if name not in VOID and not tag[3].endswith("/"):
+            stack.append((name, i))
+            count[name] += 1
+    close(0, len(tags), False)
+    return ends
+
+
 def page_lines(page: str) -> tuple[list[str], bool]:
     """(text of each block in page order, whether an article element holds them)."""
     lines: dict[bool, list[str]] = {True: [], False: []}
     text: list[str] = []
-    article, skipped, depth = 0, "", 0
+    article, skipped = 0, -1  # skipped: the tag that ends the last furniture
 
     def close() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -66,16 +138,15 @@ def page_lines(page: str) -> tuple[list[str], bool]:
             lines[article > 0].append(line)
 
     page, at = UNSEEN.sub("", page), 0
-    for tag in TAG.finditer(page):
-        if not skipped:
+    tags = list(TAG.finditer(page))
+    element_end = element_ends(tags)
+    for i, tag in enumerate(tags):
+        if i > skipped:
             text.append(page[at:tag.start()])
         at = tag.end()
-        ends, name, attributes = tag[1], tag[2].lower(), tag[3]
-        if skipped:  # until the element closes that began the furniture
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if ends else 1
-                skipped = skipped if depth else ""
+        if i < skipped:
             continue
+        ends, name, attributes = tag[1], tag[2].lower(), tag[3]
         if name == "br":
             text.append(" ")
         elif name not in INLINE:
@@ -83,8 +154,8 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         if name in ARTICLES:
             article = max(0, article + (-1 if ends else 1))
         elif not ends and name not in VOID and is_furniture(name, attributes, article > 0):
-            skipped, depth = name, 1
-    if not skipped:
+            skipped = element_end[i]
+    if skipped < len(tags):
         text.append(page[at:])
         close()
     return (lines[True], True) if lines[True] else (lines[False], False)
