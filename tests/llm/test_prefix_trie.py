@@ -45,7 +45,7 @@ def compare(spark, turns, more=()):
     assert sorted(map(tuple, found)) == plain_trie(turns, more)
 
 
-@pytest.mark.parametrize("band, shard", [(1024, 4096), (2, 3), (3, 1)])
+@pytest.mark.parametrize("band, shard", [(1024, 256), (2, 3), (3, 1)])
 def test_trie_matches_a_plain_one(spark, monkeypatch, band, shard):
     monkeypatch.setattr(prefix_trie, "BAND", band)
     monkeypatch.setattr(prefix_trie, "SHARD_IDS", shard)

@@ -27,7 +27,7 @@ from tremorlake.llm.stored import stored
 BAND = 1024
 
 # Conversations with neighbouring ids whose nodes form one shard (per band).
-SHARD_IDS = 4096
+SHARD_IDS = 256
 
 # Messages that a queue holds in memory.
 QUEUED = 200_000
