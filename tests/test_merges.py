@@ -153,3 +153,34 @@ def test_feed_backfill_load(spark, feed_case):
     assert _rows(got, schemas.QUAKE_COLUMNS) == _rows(expected, schemas.QUAKE_COLUMNS)
     again = _dicts(loads.usgs_backfill_load(spark, folder))
     assert _rows(again, schemas.QUAKE_COLUMNS) == _rows(got, schemas.QUAKE_COLUMNS)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_version_history(spark, sf_dir, name):
+    landed = _dicts(clean.bbox_filter(clean.clean_usgs(
+        feed_src.geojson_feed_scan(tables.feed_responses(spark, sf_dir(name))))))
+    rows = [(0, r) for r in _dicts(tables.quake_events(spark, sf_dir(name)))] + [(1, r) for r in landed]
+
+    def last(value, sign=1):
+        return (value is None, value if value is None or sign == 1 else -value)
+    best = {}
+    for source, r in rows:
+        if r["id"] is None or r["updated_datetime"] is None:
+            continue
+        rank = (source, last(r["mag"], -1), *[last(r[c]) for c in (
+            "title", "magType", "date_time", "lat", "lon", "depth")])
+        versions = best.setdefault(r["id"], {})
+        if r["updated_datetime"] not in versions or rank < versions[r["updated_datetime"]][0]:
+            versions[r["updated_datetime"]] = (rank, r)
+    expected = []
+    for event, versions in best.items():
+        times, before = sorted(versions), None
+        for i, time in enumerate(times):
+            r = versions[time][1]
+            change = None if before is None or r["mag"] is None else r["mag"] - before
+            expected.append((event, time, times[i + 1] if i + 1 < len(times) else None, i + 1, r["date_time"],
+                             r["title"], r["mag"], r["magType"], r["lat"], r["lon"], r["depth"], change))
+            before = r["mag"]
+    found = loads.feed_version_history(spark, sf_dir(name)).collect()
+    assert normalise(map(tuple, found)) == normalise(expected)
+    assert any(r[3] > 1 for r in expected)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tremorlake import schemas
 
@@ -47,6 +48,18 @@ def pick_one_per_id(rows: DataFrame, order: list[Column]) -> DataFrame:
             .select("_row.*"))
 
 
+def first_per_key(rows: DataFrame, keys: list[str], greatest: list[str]) -> DataFrame:
+    """One row per key: greatest values first, then smallest other columns, nulls last."""
+    order = []
+    for name in greatest + [c for c in rows.columns if c not in (*greatest, *keys)]:
+        value = F.col(name)
+        if name in greatest:
+            value = -(F.unix_micros(value.cast("timestamp")) if name == "updated_datetime" else value)
+        order += [value.isNull().alias(f"{name}_null"), value.alias(name)]
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("row")) \
+        .select("row.*")
+
+
 def latest_feed_rows(batch: DataFrame) -> DataFrame:
     """Per id: greatest updated_datetime, then greatest mag, then smallest title."""
     upd_micros = F.unix_micros(F.col("updated_datetime").cast("timestamp"))
@@ -201,3 +214,24 @@ def with_network_region(batch_one: DataFrame) -> DataFrame:
     if "region" not in out.columns:
         out = out.withColumn("region", F.lit(None).cast("string"))
     return out.select(*schemas.NETWORK_COLUMNS)
+
+
+def version_history(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every known version of each feed event with the time it was valid.
+
+    A version is an id and its ``updated_datetime``; it is valid until the next
+    one of its id, and the newest stays open. Of rows that share a version the
+    stored one wins, then the strongest, then the smallest by title and the
+    columns after it. Repeats collapse before the shuffle, so an id that lands
+    again and again costs one row a version. Rows without id or version are left out.
+    """
+    columns = ["id", "updated_datetime", "title", "mag", "magType", "date_time", "lat", "lon", "depth"]
+    rows = stored.select(*columns, F.lit(1).alias("stored")).unionByName(
+        landed.select(*columns, F.lit(0).alias("stored")))
+    versions = first_per_key(rows.where("id IS NOT NULL AND updated_datetime IS NOT NULL"),
+                             ["id", "updated_datetime"], ["stored", "mag"])
+    along = Window.partitionBy("id").orderBy("updated_datetime")
+    return versions.select(
+        "id", "updated_datetime", F.lead("updated_datetime").over(along).alias("valid_to"),
+        F.row_number().over(along).cast("int").alias("version"), "date_time", "title", "mag", "magType",
+        "lat", "lon", "depth", (F.col("mag") - F.lag("mag").over(along)).alias("mag_change"))

@@ -105,6 +105,12 @@ def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert_replace(_network_batch_one(rows), tables.network_events(spark, data_dir))
 
 
+def feed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of each feed event that the stored table and the landed responses hold."""
+    return merge.version_history(tables.quake_events(spark, data_dir),
+                                 clean.bbox_filter(_feed_batch(spark, data_dir)))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     quake = tables.quake_events(spark, data_dir)
     decided = merge.decide(_feed_batch_one(spark, data_dir), quake, "differs")
