@@ -108,7 +108,7 @@ def bbox_filter(events: DataFrame, box: dict[str, float] | None = None) -> DataF
 
 def time_range_filter(events: DataFrame, start: str, end: str,
                       column: str = "date_time") -> DataFrame:
-    """Keep ``start <= t < end``; the range reaches the Parquet reader as a pushed filter."""
+    """Keep ``start <= t < end``."""
     t = F.col(column)
     return events.where((t >= ntz(start)) & (t < ntz(end)))
 

@@ -59,7 +59,7 @@ def period_bounds(report_type: str, year: int, month: int | None = None) -> tupl
 
 def in_period(rows: DataFrame, report_type: str, year: int, month: int | None = None,
               zone: str | None = None) -> DataFrame:
-    """Rows of one UTC month or year; a time range, so it reaches the Parquet scan.
+    """Rows of one UTC month or year.
 
     With ``zone`` the period is a local calendar period instead.
     """
@@ -178,47 +178,38 @@ def magnitude_center(rows: DataFrame) -> DataFrame:
                     F.median(mag).alias("median"), F.mode(mag, True).alias("mode"))
 
 
-def magnitude_table(rows: DataFrame) -> DataFrame:
-    """One row: n, lo, hi, quartiles q, and values, the distinct magnitudes with their counts.
+def magnitude_counts(rows: DataFrame) -> DataFrame:
+    """Each distinct magnitude with its number of rows, w."""
+    return rows.groupBy("mag").agg(F.count(F.lit(1)).alias("w"))
 
-    Magnitudes have few distinct values, so the row stays small at any number
-    of events. No row for an empty input.
-    """
-    counts = rows.groupBy("mag").agg(F.count(F.lit(1)).alias("w"))
-    quartiles = F.percentile("mag", F.array(F.lit(0.25), F.lit(0.75)), F.col("w"))
-    return counts.agg(
-        F.sum("w").alias("n"), F.min("mag").alias("lo"), F.max("mag").alias("hi"),
-        quartiles.alias("q"),
-        F.sort_array(F.collect_list(F.struct("mag", "w"))).alias("values")).where("n > 0")
+
+def _with_row(table: DataFrame, one_row: DataFrame) -> DataFrame:
+    """The table with the columns of a one-row table; empty if that has no row."""
+    return table.crossJoin(F.broadcast(one_row))
 
 
 def magnitude_histogram(rows: DataFrame, max_bins: int = 50) -> DataFrame:
     """Equal-width density histogram with Freedman-Diaconis bins, capped at ``max_bins``.
 
     Statistics and bins both come from the counts per distinct magnitude, so
-    the rows are read once.
+    the rows are read once. Tasks sum the counts of each bin before they
+    exchange at most ``max_bins`` sums.
     """
-    n, lo, hi = F.col("n"), F.col("lo"), F.col("hi")
+    counts = magnitude_counts(rows)
+    n, lo, hi, k = F.col("n"), F.col("lo"), F.col("hi"), F.col("k")
     width = hi - lo
-    iqr = F.get(F.col("q"), 1) - F.get(F.col("q"), 0)
-    h = F.lit(2.0) * iqr * F.pow(n, F.lit(-1.0 / 3.0))
-    k_fd = F.ceil(width / h)
-    k_sqrt = F.floor(F.sqrt(n))
-    k = F.greatest(F.least(F.lit(max_bins), F.when(h > 0, k_fd).otherwise(k_sqrt)), F.lit(1))
-    params = magnitude_table(rows).select(
-        "n", "lo", "hi", "values", F.when(hi == lo, F.lit(1)).otherwise(k).cast("int").alias("k"))
-    k = F.col("k")
-
-    def binned(value: Column) -> Column:
-        place = F.when(width == 0, F.lit(1)).otherwise(
-            F.least(F.floor((value["mag"] - lo) * k / width) + 1, k))
-        return F.struct(place.cast("int").alias("bin"), value["w"].alias("w"))
-
-    bins = params.withColumn("values", F.transform("values", binned)).select(
-        "*", F.explode(F.sequence(F.lit(1), k)).alias("bin"))
-    cnt = F.aggregate(F.filter("values", lambda v: v["bin"] == F.col("bin")),
-                      F.lit(0).cast("bigint"), lambda total, v: total + v["w"])
-    bins = bins.withColumn("count", cnt)
+    quartiles = F.percentile("mag", F.array(F.lit(0.25), F.lit(0.75)), F.col("w"))
+    h = F.lit(2.0) * (F.get("q", F.lit(1)) - F.get("q", F.lit(0))) * F.pow(n, F.lit(-1.0 / 3.0))
+    fitting = F.when(h > 0, F.ceil(width / h)).otherwise(F.floor(F.sqrt(n)))
+    fitting = F.greatest(F.least(F.lit(max_bins), fitting), F.lit(1))
+    params = counts.agg(F.sum("w").alias("n"), F.min("mag").alias("lo"), F.max("mag").alias("hi"),
+                        quartiles.alias("q")).where("n > 0") \
+        .select("n", "lo", "hi", F.when(hi == lo, F.lit(1)).otherwise(fitting).cast("int").alias("k"))
+    place = F.when(width == 0, F.lit(1)).otherwise(
+        F.least(F.floor((F.col("mag") - lo) * k / width) + 1, k)).cast("int")
+    filled = _with_row(counts, params).groupBy(place.alias("bin")).agg(F.sum("w").alias("count"))
+    bins = params.select("*", F.explode(F.sequence(F.lit(1), k)).alias("bin")) \
+        .join(filled, "bin", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("bigint")))
     return bins.select(
         "bin", (lo + (F.col("bin") - 1) * width / k).alias("lower"),
         (lo + F.col("bin") * width / k).alias("upper"), "count",
@@ -229,25 +220,24 @@ def magnitude_density(rows: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of magnitude on ``points`` grid points, Scott's bandwidth.
 
     Each distinct magnitude adds its weighted kernel to every grid point, so
-    the rows are read once and the work grows with distinct values.
+    the rows are read once and the work grows with the distinct values. Tasks
+    exchange one sum per grid point.
     """
-    n, b, zero = F.col("n"), F.col("b"), F.lit(0.0)
-    mean = F.aggregate("values", zero, lambda total, v: total + v["w"] * v["mag"]) / n
-    squares = F.aggregate("values", zero, lambda total, v: total + v["w"] * F.pow(
-        v["mag"] - F.col("mean"), F.lit(2.0)))
-    spread = magnitude_table(rows).withColumn("mean", mean) \
-        .withColumn("s", F.when(n > 1, F.sqrt(squares / (n - 1)))).where("s > 0") \
+    counts = magnitude_counts(rows)
+    n, b, mag, w = (F.col(c) for c in ("n", "b", "mag", "w"))
+    center = counts.agg(F.sum("w").alias("n"), F.min("mag").alias("lo"), F.max("mag").alias("hi"),
+                        (F.sum(w * mag) / F.sum("w")).alias("mean")).where("n > 1")
+    spread = _with_row(counts, center).groupBy("n", "lo", "hi").agg(
+        F.sqrt(F.sum(w * F.pow(mag - F.col("mean"), F.lit(2.0))) / (n - 1)).alias("s")).where("s > 0") \
         .withColumn("b", F.col("s") * F.pow(n, F.lit(-0.2)))
     start, end = F.col("lo") - 3 * b, F.col("hi") + 3 * b
-    grid = spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("i")) \
-        .withColumn("x", start + (F.col("i") - 1) * ((end - start) / F.lit(points - 1)))
-
-    def kernel(total: Column, v: Column) -> Column:
-        z = (F.col("x") - v["mag"]) / b
-        return total + v["w"] * F.exp(-(z * z) / 2)
-
+    x = start + (F.col("i") - 1) * ((end - start) / F.lit(points - 1))
+    z = (F.col("x") - mag) / b
     norm = F.lit(1.0) / (n * b * F.lit(math.sqrt(2.0 * math.pi)))
-    return grid.select("i", "x", (F.aggregate("values", zero, kernel) * norm).alias("density"))
+    return (_with_row(counts, spread).withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(points))))
+            .withColumn("x", x).groupBy("i", "x", norm.alias("norm"))
+            .agg(F.sum(w * F.exp(-(z * z) / 2)).alias("kernels"))
+            .select("i", "x", (F.col("kernels") * F.col("norm")).alias("density")))
 
 
 def monthly_summary(rows: DataFrame) -> DataFrame:

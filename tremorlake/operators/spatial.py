@@ -1,11 +1,9 @@
 """Point-in-polygon labelling of events with seismic regions.
 
 The polygons are few and fixed while events grow with the data, so the
-polygons become a small latitude-band index that is broadcast: each band
-(a horizontal strip of ``band_height`` degrees) lists the polygon edges whose
-latitude range meets it. An event joins the one band holding its latitude by
-an equi-join, so the test runs without a shuffle, next to the scan, and each
-event meets only the few edges near its latitude, not every vertex.
+polygon edges become a small index keyed by cells. An event joins the one cell
+that holds it by an equi-join and meets only the edges near it. Spark broadcasts
+the index where its size allows it; no broadcast is forced.
 
 Containment is the even-odd rule with a ray towards +x: an edge is crossed
 when its end points lie on opposite sides of the point's latitude and the
