@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalise, spark_rows
 from tremorlake import schemas
-from tremorlake.operators import clean, merge
+from tremorlake.operators import clean, merge, spatial
 from tremorlake.sources import feed as feed_src
 from tremorlake.sources import placemarks as placemark_src
 from tremorlake.sources import tables
-from tremorlake.streaming import feed_stream, page_stream
+from tremorlake.streaming import feed_stream, page_stream, snapshots
 
 
 def _land(path: str, target_dir: str, order: list[int], rows_per_file: int = 1) -> None:
@@ -80,12 +80,53 @@ def test_page_stream_applies_pages_in_fetch_order(spark, folder, tmp_path):
     assert got.count() == expected.count()
 
 
+def test_labelled_stream_equals_one_merge_and_a_backfill(spark, folder, tmp_path):
+    path = tables.table_path(folder, "feed_responses")
+    n = pq.read_metadata(path).num_rows
+    polygons = placemark_src.region_polygons(tables.region_placemarks(spark, folder))
+    quake = tables.quake_events(spark, folder)
+    rows = clean.bbox_filter(clean.clean_usgs(
+        feed_src.geojson_feed_scan(tables.feed_responses(spark, folder))))
+    expected = spatial.label_missing(merge.upsert_versioned(rows, quake, "newer"), polygons)
+
+    landing, state, order = str(tmp_path / "landing"), str(tmp_path / "state"), _shuffled(n, 5)
+    _land(path, landing, order[: n // 2])
+    feed_stream.run_labelled_upsert(spark, landing, quake, polygons, state, files_per_batch=2)
+    table = pq.read_table(path)
+    for k, i in enumerate(order[n // 2:]):
+        pq.write_table(table.take([i]), os.path.join(landing, f"late-{k:05d}.parquet"))
+    got = feed_stream.run_labelled_upsert(spark, landing, quake, polygons, state)
+    assert normalise(spark_rows(got)) == normalise(spark_rows(expected))
+    unlabelled = spark.read.parquet(f"{state}/unlabelled").count()
+    assert unlabelled == expected.where("region IS NULL").count() > 0
+
+
+def test_micro_batches_write_changes_and_the_table_once(spark, folder, tmp_path):
+    path = tables.table_path(folder, "feed_responses")
+    n = pq.read_metadata(path).num_rows
+    _land(path, str(tmp_path / "landing"), list(range(n)))
+    polygons = placemark_src.region_polygons(tables.region_placemarks(spark, folder))
+    state = str(tmp_path / "state")
+    feed_stream.run_feed_upsert(spark, str(tmp_path / "landing"), tables.quake_events(spark, folder),
+                                polygons, state, files_per_batch=1)
+    assert len(snapshots.committed_batches(spark, state, snapshots.CHANGES)) == n
+    assert len(snapshots.committed_batches(spark, state)) == 1
+
+
 def test_daily_stream_counts_latest_versions(spark, folder, tmp_path):
     path = tables.table_path(folder, "feed_responses")
     n = pq.read_metadata(path).num_rows
     landing = str(tmp_path / "landing")
     _land(path, landing, _shuffled(n, 11))
-    daily = feed_stream.run_feed_daily(spark, landing, str(tmp_path / "state"), files_per_batch=1)
+    held = sorted(os.listdir(landing))[n // 2:]
+    os.makedirs(tmp_path / "held")
+    for name in held:
+        os.rename(f"{landing}/{name}", tmp_path / "held" / name)
+    state = str(tmp_path / "state")
+    feed_stream.run_feed_daily(spark, landing, state, files_per_batch=1)
+    for name in held:  # the second run counts only the days that these touch
+        os.rename(tmp_path / "held" / name, f"{landing}/{name}")
+    daily = feed_stream.run_feed_daily(spark, landing, state, files_per_batch=1)
     rows = clean.bbox_filter(clean.clean_usgs(
         feed_src.geojson_feed_scan(tables.feed_responses(spark, folder))))
     latest = merge.latest_feed_rows(rows.select(*schemas.QUAKE_COLUMNS)).where("mag >= 1")

@@ -133,16 +133,17 @@ def label_points(points: DataFrame, polygons: DataFrame, lon: str = "lon", lat:
 
 def assign_regions(points: DataFrame, polygons: DataFrame, how: str = "inner",
                    band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
-    """One row per (point, containing polygon); ``how="left"`` keeps unmatched points.
+    """One row per point and name of a containing polygon; ``how="left"`` keeps unmatched points.
 
-    Points in a gap get no row, points in an overlap one row per polygon.
+    Points in a gap get no row, points in an overlap one row per name. Polygons
+    of one name count once here, so a region stored twice changes nothing.
     """
     labelled = label_points(points.drop("region") if "region" in points.columns else points,
                             polygons, band_height=band_height)
     cols = [c for c in labelled.columns if c not in ("regions", "n_regions", "region")]
+    names = F.array_distinct(F.transform("regions", lambda r: r["name"]))
     pairs = (labelled
-             .select(*cols, F.explode_outer("regions").alias("_r"))
-             .select(*cols, F.col("_r.name").alias("region")))
+             .select(*cols, F.explode_outer(names).alias("region")))
     return pairs if how == "left" else pairs.where(F.col("region").isNotNull())
 
 
@@ -156,6 +157,13 @@ def label_smallest(points: DataFrame, polygons: DataFrame, keep_unmatched: bool,
     return labelled.drop("regions", "n_regions")
 
 
+def label_missing(events: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The events, with rows whose region is null labelled as by `label_smallest`; others stay."""
+    missing = F.col("region").isNull()
+    labelled = label_smallest(events.where(missing), polygons, keep_unmatched=True)
+    return events.where(~missing).unionByName(labelled.select(*events.columns))
+
+
 def event_points(quake: DataFrame, network: DataFrame) -> DataFrame:
     """Distinct (catalog, id, lon, lat) of both stored catalogs.
 
@@ -173,7 +181,10 @@ def unassigned_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
 
 
 def assignment_audit(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Points contained in no polygon ('none') or in two or more ('several')."""
+    """Points contained in no polygon ('none') or in two or more ('several').
+
+    Every stored polygon counts, also copies of one name, so the audit shows them.
+    """
     labelled = label_points(points, polygons)
     issue = F.when(F.col("n_regions") == 0, F.lit("none")).otherwise(F.lit("several"))
     return (labelled.where(F.col("n_regions") != 1)

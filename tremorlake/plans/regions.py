@@ -60,7 +60,8 @@ labels AS (
   GROUP BY p.catalog, p.id, p.lon, p.lat)
 """
 
-ASSIGN_REGIONS_SQL = _POINT_POLYGON_SQL + "SELECT catalog, id, lon, lat, name AS region FROM inside"
+ASSIGN_REGIONS_SQL = _POINT_POLYGON_SQL + \
+    "SELECT DISTINCT catalog, id, lon, lat, name AS region FROM inside"
 LABEL_EVENTS_KEEP_UNMATCHED_SQL = _POINT_POLYGON_SQL + "SELECT * FROM labels"
 UNASSIGNED_EVENTS_SQL = _POINT_POLYGON_SQL + \
     "SELECT catalog, id, lon, lat FROM labels WHERE n_regions = 0"
@@ -248,11 +249,7 @@ def region_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the updated table as a new snapshot, and the rows still without a
     region beside it.
     """
-    quake = tables.quake_events(spark, data_dir)
-    polygons = _polygons(spark, data_dir)
-    labelled = spatial.label_smallest(quake.where(F.col("region").isNull()), polygons,
-                                      keep_unmatched=True).select(*quake.columns)
-    updated = quake.where(F.col("region").isNotNull()).unionByName(labelled)
+    updated = spatial.label_missing(tables.quake_events(spark, data_dir), _polygons(spark, data_dir))
     folder = run_folder(spark, "region_backfill")
     table = write_snapshot(updated, f"{folder}/quake_events")
     table.where(F.col("region").isNull()).select("id", "lat", "lon") \

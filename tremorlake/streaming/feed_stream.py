@@ -1,10 +1,13 @@
 """Structured Streaming over landed feed responses.
 
-Two streams read the landing folder with a checkpointed file source:
+Three streams read the landing folder with a checkpointed file source. Each
+micro-batch writes only its own rows; they are merged when all input is read.
 
-* ``run_feed_upsert`` keeps the feed-event table current: each micro-batch
-  is cleaned, boxed, labelled by region and merged with policy ``newer``,
+* ``run_feed_upsert`` keeps the feed-event table current: landed rows are
+  cleaned, boxed, labelled by region and merged with policy ``newer``,
   so the highest version wins whatever order responses land in.
+* ``run_labelled_upsert`` also keeps events outside every region, and labels
+  all rows that have none, those stored before the stream included.
 * ``run_feed_daily`` keeps a latest-version-per-event table and the daily
   magnitude statistics derived from it. Revisions replace their earlier
   version even when they move an event to another day or arrive late; there
@@ -13,6 +16,8 @@ Two streams read the landing folder with a checkpointed file source:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +27,9 @@ from tremorlake.session import new_run_path
 from tremorlake.sources import feed as feed_src
 from tremorlake.sources import placemarks as placemark_src
 from tremorlake.sources import tables
-from tremorlake.streaming.snapshots import (base_snapshot, staged_batch, stream_source_path,
-                                            write_batch_snapshot)
+from tremorlake.streaming.snapshots import (SNAPSHOTS, committed_batches, fresh_changes,
+                                            merge_changes, newest_snapshot, staged_batch,
+                                            stream_source_path)
 
 
 def _responses_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -50,6 +56,7 @@ def feed_batch_rows(checked: DataFrame, polygons: DataFrame) -> DataFrame:
 
 
 STREAMED = "_streamed"
+DAILY = "daily"
 
 
 def _version_key(prefix: str = "") -> Column:
@@ -61,12 +68,12 @@ def _version_key(prefix: str = "") -> Column:
 
 
 def merge_stream_rows(batch_one: DataFrame, target: DataFrame) -> DataFrame:
-    """Merge one micro-batch (one row per id) into the stream's table.
+    """Merge landed rows (one per id) into the stream's table.
 
     Rows of the starting table are replaced only by a strictly newer
-    version. A row an earlier micro-batch wrote competes on the full order
-    (version, then magnitude, then title), exactly as rows of one batch do,
-    so any split of the stream into micro-batches gives the one-batch result.
+    version. A row that an earlier run wrote competes on the full order
+    (version, then magnitude, then title), exactly as rows of one run do,
+    so any split of the stream gives the one-batch result.
     """
     streamed = F.col(STREAMED)
     stored = (target.where(F.col("id").isNotNull()).groupBy("id")
@@ -85,27 +92,57 @@ def merge_stream_rows(batch_one: DataFrame, target: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def run_feed_upsert(spark: SparkSession, source: str, initial: DataFrame, polygons: DataFrame,
-                    state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Merge landed responses into the feed-event table; restartable from ``state_dir``.
-
-    Returns the newest committed table once every landed file is processed.
-    """
-    start = initial.select(*schemas.QUAKE_COLUMNS).withColumn(STREAMED, F.lit(False))
-
+def _stage_feed(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None,
+                prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the prepared rows and the refused responses of each micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = staged_batch(feed_src.checked_responses(batch), f"{state_dir}/checked",
                                batch_id)
         feed_src.quarantine(checked).write.mode("overwrite") \
             .parquet(f"{state_dir}/quarantine/{batch_id:012d}")
-        rows = staged_batch(feed_batch_rows(checked, polygons), state_dir, batch_id)
-        if rows.isEmpty():
-            return
-        target = base_snapshot(spark, state_dir, batch_id, start)
-        write_batch_snapshot(merge_stream_rows(rows, target), state_dir, batch_id)
+        staged_batch(prepare(checked), state_dir, batch_id)
 
     _run(_responses_stream(spark, source, files_per_batch), state_dir, handle)
-    return base_snapshot(spark, state_dir, None, start).select(*schemas.QUAKE_COLUMNS)
+
+
+def _merge_feed(spark: SparkSession, initial: DataFrame, state_dir: str,
+                finish: Callable[[DataFrame], DataFrame] = lambda table: table) -> DataFrame:
+    start = initial.select(*schemas.QUAKE_COLUMNS).withColumn(STREAMED, F.lit(False))
+    merged = merge_changes(spark, state_dir, start, lambda changes, table: finish(
+        merge_stream_rows(merge.latest_feed_rows(changes), table)))
+    return merged.select(*schemas.QUAKE_COLUMNS)
+
+
+def run_feed_upsert(spark: SparkSession, source: str, initial: DataFrame, polygons: DataFrame,
+                    state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge landed responses into the feed-event table; restartable from ``state_dir``.
+
+    Returns the merged table once every landed file is processed.
+    """
+    _stage_feed(spark, source, state_dir, files_per_batch, lambda checked: feed_batch_rows(
+        checked, polygons))
+    return _merge_feed(spark, initial, state_dir)
+
+
+def run_labelled_upsert(spark: SparkSession, source: str, initial: DataFrame, polygons: DataFrame,
+                        state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """As `run_feed_upsert`, but events outside every polygon stay, with a null region.
+
+    All rows without a region are labelled, whether they landed now or were
+    stored before. Those that stay without are written to ``unlabelled``.
+    """
+    def prepare(checked: DataFrame) -> DataFrame:
+        rows = clean.bbox_filter(clean.clean_usgs(feed_src.feature_rows(checked)))
+        return merge.latest_feed_rows(rows.select(*schemas.QUAKE_COLUMNS))
+
+    _stage_feed(spark, source, state_dir, files_per_batch, prepare)
+    merged = _merge_feed(spark, initial, state_dir,
+                         lambda table: spatial.label_missing(table, polygons))
+    if not committed_batches(spark, state_dir):  # nothing landed: only stored rows to label
+        merged = spatial.label_missing(merged, polygons)
+    merged.where(F.col("region").isNull()).select("id", "lat", "lon") \
+        .write.mode("overwrite").parquet(f"{state_dir}/unlabelled")
+    return merged
 
 
 def usgs_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,36 +153,57 @@ def usgs_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                            new_run_path(spark, "usgs_stream_upsert"))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    return merge.latest_feed_rows(rows)
+def stream_region_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses into the feed-event table and label what has no region."""
+    polygons = placemark_src.region_polygons(tables.region_placemarks(spark, data_dir))
+    return run_labelled_upsert(spark, tables.table_path(data_dir, "feed_responses"),
+                               tables.quake_events(spark, data_dir), polygons,
+                               new_run_path(spark, "stream_region_backfill"))
+
+
+def _daily(events: DataFrame) -> DataFrame:
+    return (events.where((F.col("mag") >= 1) & ~F.isnan("mag")).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("mag").alias("min"),
+                 F.max("mag").alias("max"), F.avg("mag").alias("mean")))
 
 
 def run_feed_daily(spark: SparkSession, source: str, state_dir: str,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Keep the newest version of each boxed feed event; return its daily statistics.
+    """Daily statistics of boxed feed events in their newest version, kept current.
 
-    The state table is the union of the previous state and the batch,
-    reduced to one row per id by version, so any arrival order and any
-    micro-batch split give the same state.
+    The events are kept by day, one row per id. A landed version that wins
+    touches the day that its event is on now and the day that it was on before;
+    only those days are read and counted again, and the others keep their row.
     """
-    empty = spark.createDataFrame([], schemas.QUAKE_EVENTS)
+    columns = ["id", "updated_datetime", "mag", "title", "date_time", "day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean.bbox_filter(clean.clean_usgs(feed_src.geojson_feed_scan(batch)))
-        rows = staged_batch(rows.select(*schemas.QUAKE_COLUMNS), state_dir, batch_id)
-        if rows.isEmpty():
-            return
-        state = base_snapshot(spark, state_dir, batch_id, empty)
-        merged = latest_versions(state.unionByName(rows.select(*schemas.QUAKE_COLUMNS)))
-        write_batch_snapshot(merged.select(*schemas.QUAKE_COLUMNS), state_dir, batch_id)
+        rows = rows.withColumn("day", F.to_date("date_time")).select(*columns)
+        staged_batch(merge.latest_feed_rows(rows), state_dir, batch_id)
 
     _run(_responses_stream(spark, source, files_per_batch), state_dir, handle)
-    state = base_snapshot(spark, state_dir, None, empty)
-    events = state.where((F.col("mag") >= 1) & ~F.isnan("mag"))
-    daily = (events.groupBy(F.to_date("date_time").alias("day"))
-             .agg(F.count(F.lit(1)).alias("cnt"), F.min("mag").alias("min"),
-                  F.max("mag").alias("max"), F.avg("mag").alias("mean")))
-    return daily
+    empty = spark.createDataFrame([], schemas.QUAKE_EVENTS) \
+        .withColumn("day", F.to_date("date_time")).select(*columns)
+    changes, before = fresh_changes(spark, state_dir), newest_snapshot(spark, state_dir, empty)
+    merged_before = committed_batches(spark, state_dir)
+    events = merge_changes(spark, state_dir, empty, lambda rows, table: merge.latest_feed_rows(
+        table.unionByName(rows)))
+    merged, counted = (committed_batches(spark, state_dir, k) for k in (SNAPSHOTS, DAILY))
+    if not merged:
+        return _daily(empty)
+    path = f"{state_dir}/{DAILY}/{merged[-1]:012d}"
+    if merged[-1] not in counted:
+        if changes is not None and counted and counted[-1] == merged_before[-1]:
+            left = before.join(changes.select("id"), "id", "left_semi").select("day")
+            touched = changes.select("day").union(left).distinct()
+            others = spark.read.parquet(f"{state_dir}/{DAILY}/{counted[-1]:012d}") \
+                .join(touched, "day", "left_anti")
+            daily = _daily(events.join(touched, "day", "left_semi")).unionByName(others)
+        else:  # the first run, or one that stopped before it had counted
+            daily = _daily(events)
+        daily.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming over landed catalog pages.
 
 Pages are applied in fetch order (``fetched_at``, then ``page_id``) and the
-row from the latest page wins for each id. The snapshot keeps, next to each
+row from the latest page wins for each id. The table keeps, next to each
 row, the order of the page it came from, so a page landing out of order
 still loses to a later page already applied; stored rows that came from no
 page count as oldest.
@@ -18,8 +18,7 @@ from tremorlake.session import new_run_path
 from tremorlake.sources import catalog_pages as pages_src
 from tremorlake.sources import placemarks as placemark_src
 from tremorlake.sources import tables
-from tremorlake.streaming.snapshots import (base_snapshot, staged_batch, stream_source_path,
-                                            write_batch_snapshot)
+from tremorlake.streaming.snapshots import merge_changes, staged_batch, stream_source_path
 
 PAGE_ORDER = ["_page_fetched_at", "_page_id"]
 
@@ -36,14 +35,19 @@ def page_batch_rows(cells: DataFrame, polygons: DataFrame) -> DataFrame:
             .select(*schemas.CLEAN_NETWORK_COLUMNS,
                     F.col("fetched_at").alias("_page_fetched_at"),
                     F.col("page_id").alias("_page_id")))
-    labelled = spatial.label_smallest(clean.bbox_filter(rows), polygons, keep_unmatched=False)
+    return latest_page_rows(
+        spatial.label_smallest(clean.bbox_filter(rows), polygons, keep_unmatched=False))
+
+
+def latest_page_rows(rows: DataFrame) -> DataFrame:
+    """One row per id: that of the latest page, of several the strongest."""
     order = [F.col("_page_fetched_at").isNull(), F.unix_micros(
         F.col("_page_fetched_at").cast("timestamp")) * -1, -F.col("_page_id"),
         F.col("mag").isNull(), -F.col("mag"), F.col("lat").isNull(), F.col("lat"),
         F.col("lon").isNull(), F.col("lon"), F.col("depth").isNull(), F.col("depth"),
         F.col("magType").isNull(), F.col("magType"), F.col("sources").isNull(),
         F.col("sources")]
-    return merge.pick_one_per_id(labelled.select(*schemas.NETWORK_COLUMNS, *PAGE_ORDER), order)
+    return merge.pick_one_per_id(rows.select(*schemas.NETWORK_COLUMNS, *PAGE_ORDER), order)
 
 
 def merge_by_page_order(batch_one: DataFrame, target: DataFrame) -> DataFrame:
@@ -70,11 +74,7 @@ def run_page_upsert(spark: SparkSession, source: str, initial: DataFrame, polygo
         cells = staged_batch(page_cells(batch), f"{state_dir}/cells", batch_id)
         clean.prsn_rejects(cells).write.mode("overwrite") \
             .parquet(f"{state_dir}/rejects/{batch_id:012d}")
-        rows = staged_batch(page_batch_rows(cells, polygons), state_dir, batch_id)
-        if rows.isEmpty():
-            return
-        target = base_snapshot(spark, state_dir, batch_id, start)
-        write_batch_snapshot(merge_by_page_order(rows, target), state_dir, batch_id)
+        staged_batch(page_batch_rows(cells, polygons), state_dir, batch_id)
 
     reader = spark.readStream.schema(schemas.CATALOG_PAGES)
     if files_per_batch:
@@ -84,7 +84,9 @@ def run_page_upsert(spark: SparkSession, source: str, initial: DataFrame, polygo
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return base_snapshot(spark, state_dir, None, start).select(*schemas.NETWORK_COLUMNS)
+    merged = merge_changes(spark, state_dir, start, lambda changes, table: merge_by_page_order(
+        latest_page_rows(changes), table))
+    return merged.select(*schemas.NETWORK_COLUMNS)
 
 
 def prsn_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
