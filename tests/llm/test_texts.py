@@ -205,6 +205,15 @@ def test_toxic_and_poor_texts_are_found(spark):
     assert np.mean([rows[i]["predicted"] == labels[i][1] for i in held]) > 0.95
 
 
+def test_an_insult_late_in_a_long_text_is_learnt(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, ENGLISH, 6000) + (" you blorfwit " if i % 3 == 0 else " ") + sentence(rng, ENGLISH, 20)
+             for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    rows = [r for r in toxicity.rate(documents(spark, texts), labels).collect() if r["held_out"]]
+    assert rows and all(r["predicted"] == int(r["doc_id"] % 3 == 0) for r in rows)
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(8)
     texts = [sentence(rng, ENGLISH if i % 2 else FRENCH, 50) for i in range(300)] + [None, "unseen Word"]

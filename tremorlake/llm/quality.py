@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.llm.samples import fold
+from tremorlake.llm.samples import fold, labelled_documents
 from tremorlake.llm.stored import stored
 from tremorlake.llm.texts import WordHasher, mix, slices, text_bytes
-from tremorlake.llm.toxicity import labelled_documents
 
 RANDOM_FEATURES = 200
 RIDGE = 1e-3

@@ -30,10 +30,9 @@ GAPS = [(a, b, DECAY ** (b - 2)) for b in range(2, 6) for a in range(1, b)]
 
 LANDMARKS = 256
 
-# Labelled documents per class that training takes at most, and the characters of each.
+# Labelled documents per class that training takes at most.
 TRAIN_TOXIC = 1500
 TRAIN_CLEAN = 4500
-TRAIN_CHARS = 20_000
 
 # Clean texts whose letters are counted together, which bounds the memory of training.
 TEXTS_AT_ONCE = 50
@@ -220,16 +219,41 @@ def support_vectors(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3,
     return w
 
 
-def train(labelled: DataFrame, toxic: int = TRAIN_TOXIC, clean: int = TRAIN_CLEAN) -> Machine:
-    """Fit the machine on rows (doc_id, text, toxic 0/1), at most so many of each class."""
-    rows = labelled.select("doc_id", F.substring("text", 1, TRAIN_CHARS).alias("text"), "toxic") \
-        .where(F.length("text") > 0)
-    sample = sample_by_class(rows.where("toxic = 1"), "toxic", toxic).unionByName(
-        sample_by_class(rows.where("toxic = 0"), "toxic", clean)) \
-        .select("text", "toxic").toPandas().sort_values(["toxic", "text"])
-    texts = [t.encode() for t in sample["text"]]
-    labels = sample["toxic"].to_numpy() == 1
-    machine = Machine(np.zeros(LETTERS ** 3, dtype=np.float32), 0.0, -10.0)
+def train(docs: DataFrame, labels: DataFrame, toxic: int = TRAIN_TOXIC,
+          clean: int = TRAIN_CLEAN) -> Machine:
+    """Fit the machine on labelled documents outside fold 2 of 4, at most so many of each class.
+
+    The documents are chosen by their ids alone, and only their texts are then
+    read, whole, in the one task that fits the machine. The driver gets its weights.
+    """
+    own = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    ids = docs.select("doc_id").where(fold(4) != 2).distinct().join(own, "doc_id")
+    chosen = sample_by_class(ids.where("toxic = 1"), "toxic", toxic).unionByName(
+        sample_by_class(ids.where("toxic = 0"), "toxic", clean))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
+        .where(F.length("text") > 0).select("text", "toxic")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((toxic, text) for batch in batches
+                      for text, toxic in zip(*(c.to_pylist() for c in batch.columns)))
+        machine = fit([t.encode() for _, t in rows], np.array([toxic == 1 for toxic, _ in rows], bool))
+        yield pa.RecordBatch.from_pylist([{"weights": machine.table.tobytes(), "slope": machine.slope,
+                                           "offset": machine.offset}])
+
+    row = sample.repartition(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    if row is None:
+        return untrained()
+    return Machine(np.frombuffer(row["weights"], np.float32), row["slope"], row["offset"])
+
+
+def untrained() -> Machine:
+    """Finds nothing toxic."""
+    return Machine(np.zeros(LETTERS ** 3, dtype=np.float32), 0.0, -10.0)
+
+
+def fit(texts: list[bytes], labels: np.ndarray) -> Machine:
+    """The machine for texts and whether each is toxic; untrained if a class is missing."""
+    machine = untrained()
     if not labels.any() or labels.all():
         return machine
     marked, plain = telling_strings(texts, labels)
@@ -249,7 +273,7 @@ def train(labelled: DataFrame, toxic: int = TRAIN_TOXIC, clean: int = TRAIN_CLEA
         machine.table = (basis @ w[:-1]).astype(np.float32)
         order = np.argsort(machine.decisions(data, first, last))
         negatives |= {plain[i] for i in order[-2000:]}
-    sampled = pa.RecordBatch.from_arrays([pa.array(sample["text"].tolist(), pa.string())], ["text"])
+    sampled = pa.RecordBatch.from_arrays([pa.array([t.decode() for t in texts], pa.string())], ["text"])
     best = np.concatenate([machine.strongest(*text_bytes(part.column(0)))
                            for part in slices(iter([sampled]))])
     machine.slope, machine.offset = calibrate(best, labels)
@@ -281,16 +305,13 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str,
-                       content: str = "text") -> DataFrame:
-    """Documents outside fold 2 of 4 with one of their labels; a repeated label row counts once."""
-    own = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", content).where(fold(4) != 2).join(own, "doc_id")
-
-
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on labelled documents outside fold 2 of 4, then score every document."""
-    machine = train(labelled_documents(docs, labels, "toxic"))
+    """Train on labelled documents outside fold 2 of 4, then score every document.
+
+    Repeated rows are scored each; empty tables give an empty result, and
+    without labels of both classes nothing counts as toxic.
+    """
+    machine = train(docs, labels)
     return score(docs, machine).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
@@ -298,7 +319,7 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of docs, all columns, that score below the threshold."""
-    machine = train(labelled_documents(docs, labels, "toxic"))
+    machine = train(docs, labels)
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
