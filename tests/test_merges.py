@@ -7,6 +7,7 @@ id to the merged table and the audit counts, is recomputed here row by row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -155,6 +156,42 @@ def test_feed_backfill_load(spark, feed_case):
     assert _rows(again, schemas.QUAKE_COLUMNS) == _rows(got, schemas.QUAKE_COLUMNS)
 
 
+def _smallest_region(x, y, rings):
+    """Smallest name of a ring that strictly holds the point: an odd number of edges to its right."""
+    names = []
+    for name, ring in rings:
+        crossings = 0
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+            if (y1 > y) != (y2 > y):
+                crossings += x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+        if crossings % 2:
+            names.append(name)
+    return min(names, default=None)
+
+
+def test_feed_delta_load(spark, feed_case):
+    folder, _, target = feed_case
+    rings = [(r["name"], [tuple(map(float, t.split(",")[:2])) for t in r["coordinates"].split()])
+             for r in tables.region_placemarks(spark, folder).collect()]
+    cursor = max(r["updated_datetime"] for r in target) - dt.timedelta(days=7)
+    batch = []
+    for r in _dicts(clean.clean_usgs(feed_src.geojson_feed_scan(tables.feed_responses(spark, folder)))):
+        boxed = r["lat"] is not None and r["lon"] is not None and 17 <= r["lat"] <= 20 \
+            and -69 <= r["lon"] <= -63.5
+        if boxed and r["updated_datetime"] is not None and r["updated_datetime"] > cursor:
+            r["region"] = _smallest_region(r["lon"], r["lat"], rings)
+            if r["region"] is not None:
+                batch.append(r)
+    batch_one = _pick(batch, FEED_ORDER)
+    actions = _feed_actions(batch_one, target, "differs")
+    replaced = {i for i, a in actions.items() if a == "replace"}
+    expected = ([r for r in target if r["id"] not in replaced]
+                + [batch_one[i] for i, a in actions.items() if a != "keep"])
+    assert _rows(_dicts(loads.usgs_delta_load(spark, folder)), schemas.QUAKE_COLUMNS) == \
+        _rows(expected, schemas.QUAKE_COLUMNS)
+    assert batch_one
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_version_history(spark, sf_dir, name):
     landed = _dicts(clean.bbox_filter(clean.clean_usgs(

@@ -158,3 +158,21 @@ def test_network_loads(spark, folder, region_of, delta):
     job = loads.prsn_delta_load if delta else loads.prsn_backfill_load
     assert _rows(_dicts(job(spark, folder)), schemas.NETWORK_COLUMNS) \
         == _rows(expected, schemas.NETWORK_COLUMNS)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_monthly_analysis_matches_plain_python(spark, sf_dir, name):
+    groups = defaultdict(list)
+    for read in (tables.quake_events, tables.network_events):
+        for r in read(spark, sf_dir(name)).collect():
+            if r["mag"] is not None and r["mag"] >= 1 and r["region"] is not None \
+                    and (r["date_time"].year, r["date_time"].month) == (2024, 1):
+                groups[r["region"]].append(r["mag"])
+    ranked = sorted(groups.items(), key=lambda g: (-len(g[1]), g[0]))
+    expected = [(i, region, len(m), sum(m) / len(m), max(m), min(m))
+                for i, (region, m) in enumerate(ranked, 1)]
+    found = reports.period_analysis(spark, sf_dir(name))
+    assert normalise(map(tuple, found.drop("lat", "lon").collect())) == normalise(expected)
+    centers = {r["name"]: (r["lat"], r["lon"]) for r in regions.region_centroids(spark, sf_dir(name)).collect()}
+    placed = [r for r in found.collect() if r["lat"] is not None]
+    assert placed and all(centers[r["region"]] == pytest.approx((r["lat"], r["lon"])) for r in placed)

@@ -9,10 +9,15 @@ from tremorlake.session import new_run_path
 from tremorlake.sources import tables
 
 
-def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows of both stored catalogs: magnitude at least 1, repeats counted."""
-    return reports.report_rows(tables.quake_events(spark, data_dir),
-                               tables.network_events(spark, data_dir))
+def report_rows(spark: SparkSession, data_dir: str,
+                between: tuple[str, str] | None = None) -> DataFrame:
+    """Report rows of both stored catalogs: magnitude at least 1, repeats counted.
+
+    With ``between`` only events of that time range; tables stored by year are
+    then read for its years only.
+    """
+    return reports.report_rows(tables.quake_events(spark, data_dir, between),
+                               tables.network_events(spark, data_dir, between))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -138,8 +138,8 @@ def _feed_load(folder: str, rows: DataFrame, quake: DataFrame,
     """Merge feed rows into the stored table; write the snapshot and audit."""
     decided = merge.decide(merge.latest_feed_rows(rows), quake, policy)
     decided = write_snapshot(decided, f"{folder}/batch")
-    result = write_snapshot(merge.apply_decisions(decided, quake).select(
-        *schemas.QUAKE_COLUMNS), f"{folder}/quake_events")
+    result = tables.write_by_year(merge.apply_decisions(decided, quake).select(
+        *schemas.QUAKE_COLUMNS), f"{folder}/quake_events.parquet")
     merge.load_audit(quake, decided, result).write.parquet(f"{folder}/audit")
     return result
 
@@ -182,7 +182,8 @@ def _network_load(spark: SparkSession, data_dir: str, job: str, delta: bool) ->
         rows = network_delta_rows(rows, network)
     batch_one = write_snapshot(label_network_batch(rows, _polygons(spark, data_dir)),
                                f"{folder}/batch")
-    result = write_snapshot(merge.upsert_replace(batch_one, network), f"{folder}/network_events")
+    result = tables.write_by_year(merge.upsert_replace(batch_one, network),
+                                  f"{folder}/network_events.parquet")
     audit = merge.network_load_audit(network, batch_one, result)
     audit.write.parquet(f"{folder}/audit")
     return result

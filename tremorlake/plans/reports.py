@@ -35,8 +35,9 @@ def _with_rows(body: str) -> str:
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_report(report_rows(spark, data_dir), "monthly", REPORT_YEAR,
-                                 REPORT_MONTH)
+    period = ("monthly", REPORT_YEAR, REPORT_MONTH)
+    return reports.period_report(
+        report_rows(spark, data_dir, reports.period_bounds(*period)), *period)
 
 
 PERIOD_REPORT_SQL = _with_rows("""
@@ -47,7 +48,9 @@ ORDER BY date_time, catalog, id, mag, lat, lon NULLS FIRST, region NULLS FIRST
 
 
 def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_report(report_rows(spark, data_dir), "yearly", REPORT_YEAR)
+    period = ("yearly", REPORT_YEAR)
+    return reports.period_report(
+        report_rows(spark, data_dir, reports.period_bounds(*period)), *period)
 
 
 YEARLY_REPORT_SQL = _with_rows("""
@@ -253,7 +256,7 @@ def period_analysis(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR,
     busiest and quietest days and the region map layer, and returns the
     ranked region statistics with polygon centroids.
     """
-    rows = reports.in_period(report_rows(spark, data_dir), "monthly", year, month)
+    rows = report_rows(spark, data_dir, reports.period_bounds("monthly", year, month))
     folder = run_folder(spark, "period_analysis")
     rows = write_snapshot(rows, f"{folder}/report_rows")
     placemarks = tables.region_placemarks(spark, data_dir)

@@ -33,7 +33,7 @@ SELECT * FROM quake_events WHERE mag > 0 AND NOT isnan(mag)
 
 
 def january_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.time_range_filter(tables.quake_events(spark, data_dir), RANGE_START, RANGE_END)
+    return tables.quake_events(spark, data_dir, (RANGE_START, RANGE_END))
 
 
 TIME_RANGE_FILTER_SQL = """

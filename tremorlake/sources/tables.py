@@ -3,32 +3,64 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake import schemas
+from tremorlake.operators.clean import time_range_filter
 from tremorlake.session import use_utc
 
 
+# Partition column of event tables that are stored by year.
+YEAR = "origin_year"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               between: tuple[str, str] | None = None) -> DataFrame:
     """Scan one table of a catalog folder with its declared schema.
 
     The schema is given rather than inferred, so a landed file with an extra
     or reordered column still yields the columns the jobs expect, and column
-    pruning and filters reach the Parquet reader.
+    pruning and filters reach the Parquet reader. ``between`` (start, end) keeps
+    events with ``start <= date_time < end``.
     """
+    return read_events(spark, table_path(data_dir, name), name, between)
+
+
+def read_events(spark: SparkSession, path: str, name: str,
+                between: tuple[str, str] | None = None) -> DataFrame:
+    """As `read_table`, from a path; of a table stored by year, only the files of the range's years."""
     use_utc(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    if between:
+        rows = time_range_filter(rows, *between)
+        if YEAR in rows.columns:
+            rows = rows.where(F.col(YEAR).between(*[int(t[:4]) for t in between]))
+    return rows.select(*schemas.TABLES[name].fieldNames())
+
+
+def write_by_year(events: DataFrame, path: str) -> DataFrame:
+    """Write an event table with one folder per year of origin, and read it back.
+
+    Years are brought together before the write, so each has few files; years
+    with very many events are split among tasks. Refuses to replace a table.
+    """
+    (events.withColumn(YEAR, F.year("date_time")).hint("rebalance", YEAR)
+     .write.partitionBy(YEAR).mode("errorifexists").parquet(path))
+    return events.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
-def quake_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quake_events")
+def quake_events(spark: SparkSession, data_dir: str,
+                 between: tuple[str, str] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "quake_events", between)
 
 
-def network_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "network_events")
+def network_events(spark: SparkSession, data_dir: str,
+                   between: tuple[str, str] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "network_events", between)
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
