@@ -11,10 +11,11 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from tremorlake import schemas
-from tremorlake.operators import clean
+from tremorlake.operators import clean, drift
 from tremorlake.plans import loads
 from tremorlake.sources import catalog_pages as pages_src
 from tremorlake.sources import feed as feed_src
@@ -221,3 +222,41 @@ def test_version_history(spark, sf_dir, name):
     found = loads.feed_version_history(spark, sf_dir(name)).collect()
     assert normalise(map(tuple, found)) == normalise(expected)
     assert any(r[3] > 1 for r in expected)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_catalog_drift(spark, sf_dir, name):
+    folder, second = sf_dir(name), dt.timedelta(seconds=1)
+    scan = feed_src.geojson_feed_scan(tables.feed_responses(spark, folder))
+    features = _dicts(scan)
+    quake = tables.quake_events(spark, folder)
+    # Some stored magnitudes are changed for the test, as if pages had revised them.
+    network = tables.network_events(spark, folder).withColumn(
+        "mag", F.when(F.col("id").endswith("7"), F.col("mag") + 0.5).otherwise(F.col("mag")))
+    cells = pages_src.html_catalog_scan(tables.catalog_pages(spark, folder), carry=["fetched_at"])
+    shown = _dicts(clean.typed_page_rows(cells).where("reason IS NULL"))
+    expected = []
+    for catalog, rows, newest, table in (
+            ("usgs", features, ["updated"], quake), ("prsn", shown, ["fetched_at", "page_id"], network)):
+        stored = defaultdict(list)
+        for r in _dicts(table):
+            stored[r["id"]].append(r)
+        order = [(c, True) for c in [*newest, "mag"]] + [("lat", False), ("lon", False)]
+        for i, r in _pick(rows, order).items():
+            fits = None not in (r["mag"], r["lat"], r["lon"]) and r["mag"] > 0 \
+                and 17 <= r["lat"] <= 20 and -69 <= r["lon"] <= -63.5
+            held, status = stored.get(i, []), None
+            if fits != bool(held):
+                status = "missing" if fits else "refused"
+            elif held and catalog == "usgs":
+                version = dt.datetime(1970, 1, 1) + r["updated"] // 1000 * second
+                status = "outdated" if all(s["updated_datetime"] < version for s in held) else None
+            elif held:
+                status = "different" if all(s["mag"] != r["mag"] for s in held) else None
+            if status:
+                expected.append((catalog, i, status, r["mag"], len(held)))
+    found = drift.catalog_drift(scan, cells, quake, network).collect()
+    assert normalise(map(tuple, found)) == normalise(expected)
+    job = loads.catalog_drift(spark, folder).where("catalog = 'usgs'").collect()
+    assert normalise(map(tuple, job)) == normalise(e for e in expected if e[0] == "usgs")
+    assert {e[2] for e in expected} >= {"missing", "outdated", "different"}

@@ -50,11 +50,11 @@ def pick_one_per_id(rows: DataFrame, order: list[Column]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: list[str], greatest: list[str]) -> DataFrame:
     """One row per key: greatest values first, then smallest other columns, nulls last."""
-    order = []
+    order, types = [], dict(rows.dtypes)
     for name in greatest + [c for c in rows.columns if c not in (*greatest, *keys)]:
         value = F.col(name)
         if name in greatest:
-            value = -(F.unix_micros(value.cast("timestamp")) if name == "updated_datetime" else value)
+            value = -(F.unix_micros(value.cast("timestamp")) if types[name].startswith("timestamp") else value)
         order += [value.isNull().alias(f"{name}_null"), value.alias(name)]
     return rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("row")) \
         .select("row.*")

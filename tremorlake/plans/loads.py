@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
-from tremorlake.operators import clean, merge, quality, spatial
+from tremorlake.operators import clean, drift, merge, quality, spatial
 from tremorlake.plans.common import run_folder, write_snapshot
 from tremorlake.sources import catalog_pages as pages_src
 from tremorlake.sources import feed as feed_src
@@ -111,6 +111,14 @@ def feed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                  clean.bbox_filter(_feed_batch(spark, data_dir)))
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose stored rows no longer fit what landed last."""
+    return drift.catalog_drift(
+        feed_src.geojson_feed_scan(tables.feed_responses(spark, data_dir)),
+        pages_src.html_catalog_scan(tables.catalog_pages(spark, data_dir), carry=["fetched_at"]),
+        tables.quake_events(spark, data_dir), tables.network_events(spark, data_dir))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     quake = tables.quake_events(spark, data_dir)
     decided = merge.decide(_feed_batch_one(spark, data_dir), quake, "differs")

@@ -7,9 +7,12 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.operators import shocks
+from tremorlake.operators import magnitudes, shocks
 from tremorlake.plans.common import run_folder, write_snapshot
-from tremorlake.sources import tables
+from tremorlake.sources import placemarks, tables
+
+# Whole years in which both catalogs record.
+COMPLETE_YEARS = (1986, 2025)
 
 
 def _saver(spark: SparkSession, job: str) -> Callable[[DataFrame], DataFrame]:
@@ -36,3 +39,18 @@ def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main shocks of both catalogs with the counts of their foreshocks and aftershocks."""
     return shocks.aftershock_sequences(deduplicated_catalog(spark, data_dir),
                                        _saver(spark, "aftershock_sequences"))
+
+
+def uniform_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both catalogs on the feed's magnitude scale; writes the line of each magnitude type."""
+    quake, network = tables.quake_events(spark, data_dir), tables.network_events(spark, data_dir)
+    matches = catalog_matches(spark, data_dir)
+    lines = write_snapshot(magnitudes.magnitude_lines(quake, network, matches),
+                           f"{run_folder(spark, 'uniform_magnitudes')}/lines")
+    return magnitudes.uniform_magnitudes(shocks.deduplicated_catalog(quake, network, matches), lines)
+
+
+def region_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return times of shocks of magnitude 5 or more in each seismic region."""
+    polygons = placemarks.region_polygons(tables.region_placemarks(spark, data_dir))
+    return magnitudes.region_recurrence(deduplicated_catalog(spark, data_dir), polygons, *COMPLETE_YEARS)
