@@ -34,8 +34,10 @@ LANDMARKS = 256
 TRAIN_TOXIC = 1500
 TRAIN_CLEAN = 4500
 
-# Clean texts whose letters are counted together, which bounds the memory of training.
-TEXTS_AT_ONCE = 50
+# Bytes whose letters are counted together, and words that are judged together:
+# they bound the memory of training whatever the length of a text.
+BYTES_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 20_000
 
 # A document counts as toxic from this probability on.
 THRESHOLD = 0.3
@@ -157,19 +159,23 @@ def telling_strings(texts: list[bytes], toxic: np.ndarray) -> tuple[list[bytes],
         rows = rows[:, (rows < NO_LETTER).all(axis=0)]
         return ((rows[0] * LETTERS + rows[1]) * LETTERS + rows[2]) * LETTERS + rows[3]
 
+    def count(total: np.ndarray, text: bytes) -> None:
+        for start in range(0, max(len(text) - 3, 0), BYTES_AT_ONCE):
+            part = np.frombuffer(text[start:start + BYTES_AT_ONCE + 3], np.uint8)
+            found, times = np.unique(grams(part), return_counts=True)
+            total[found] += times.astype(np.int32)
+
     owners = np.flatnonzero(toxic)
     for g in range(groups):
-        own = b" . ".join(texts[i] for i in owners[g::groups]) + b"    "
-        counts = np.bincount(grams(np.frombuffer(own, np.uint8)), minlength=len(seen))
+        counts = np.zeros_like(seen)
+        for i in owners[g::groups]:
+            count(counts, texts[i])
         seen += counts > 0
-        toxic_all += counts.astype(np.int32)
+        toxic_all += counts
     plain: set[bytes] = set()
-    others = np.flatnonzero(~toxic)
-    for start in range(0, len(others), TEXTS_AT_ONCE):
-        own = b" . ".join(texts[i] for i in others[start:start + TEXTS_AT_ONCE]) + b"    "
-        clean_all += np.bincount(grams(np.frombuffer(own, np.uint8)),
-                                 minlength=len(seen)).astype(np.int32)
-        plain.update(own.lower().split())
+    for i in np.flatnonzero(~toxic):
+        count(clean_all, texts[i])
+        plain.update(texts[i].lower().split())
     enough = min(groups // 4, max(3, len(owners) // 100))
     marks = (seen >= enough) & (clean_all <= 0.02 * toxic_all)
     found: set[bytes] = set()
@@ -189,12 +195,13 @@ def nystroem(landmarks: list[bytes]) -> np.ndarray:
     for codes, counts, weight in subsequences(data, first, last):
         np.add.at(table, (codes[counts], owner[counts]), weight)
     table *= lengths_scale(data, first, last).astype(np.float32)
-    values, vectors = np.linalg.eigh(table.T.astype(float) @ table)
+    products = sum(part.T.astype(float) @ part for part in np.array_split(table, 32))
+    values, vectors = np.linalg.eigh(products)
     kept = values > 1e-6 * values.max()
-    return (table @ (vectors[:, kept] / np.sqrt(values[kept]))).astype(np.float32)
+    return table @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
 
-def features(words: list[bytes], basis: np.ndarray, rows: int = 2000) -> np.ndarray:
+def features(words: list[bytes], basis: np.ndarray, rows: int = 500) -> np.ndarray:
     parts = []
     for start in range(0, len(words), rows):
         data, first, last = joined(words[start:start + rows])
@@ -203,19 +210,23 @@ def features(words: list[bytes], basis: np.ndarray, rows: int = 2000) -> np.ndar
             total[counts] += weight * basis[codes[counts]]
         parts.append(np.add.reduceat(total, first, axis=0)
                      * lengths_scale(data, first, last)[:, None])
-    return np.concatenate(parts)
+    return np.concatenate(parts).astype(np.float32)
 
 
 def support_vectors(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3,
                     steps: int = 12) -> np.ndarray:
     """Squared-hinge machine by Newton steps; classes weigh the same, the bias comes last."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     each = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         active = y * (x @ w) < 1
-        own = x[active] * each[active, None]
-        w = np.linalg.solve(own.T @ x[active] + penalty * np.eye(len(w)), own.T @ y[active])
+        square, target = penalty * np.eye(len(w)), np.zeros(len(w))
+        for rows in np.array_split(np.flatnonzero(active), 16):
+            own = x[rows].astype(float)
+            square += (own.T * each[rows]) @ own
+            target += own.T @ (each[rows] * y[rows])
+        w = np.linalg.solve(square, target)
     return w
 
 
@@ -265,13 +276,14 @@ def fit(texts: list[bytes], labels: np.ndarray) -> Machine:
     basis = nystroem(pick(marked, LANDMARKS * 3 // 4) + pick(plain, LANDMARKS // 4))
     good = features(marked, basis)
     negatives = set(pick(plain, 4000))
-    data, first, last = joined(plain)
     for _ in range(3):  # each time, add the clean strings that look most like insults
         bad = features(sorted(negatives), basis)
         w = support_vectors(np.vstack([good, bad]),
                             np.concatenate([np.ones(len(good)), -np.ones(len(bad))]))
         machine.table = (basis @ w[:-1]).astype(np.float32)
-        order = np.argsort(machine.decisions(data, first, last))
+        order = np.argsort(np.concatenate([
+            machine.decisions(*joined(plain[start:start + WORDS_AT_ONCE]))
+            for start in range(0, len(plain), WORDS_AT_ONCE)]))
         negatives |= {plain[i] for i in order[-2000:]}
     sampled = pa.RecordBatch.from_arrays([pa.array([t.decode() for t in texts], pa.string())], ["text"])
     best = np.concatenate([machine.strongest(*text_bytes(part.column(0)))
