@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from html import unescape
 from html.parser import HTMLParser
 
