@@ -2,9 +2,9 @@
 
 A word's encoding ends in one token that depends on the word alone, and what
 stands before that token is the encoding of a shorter prefix. So the distinct
-words of a slice are put in a trie and walked depth-first: each node keeps its
-prefix's encoding, found from a shallower node and one more token. Words that
-share a prefix share all the work for it.
+words of a slice are put in a trie and walked depth-first: each node keeps the
+last token of its prefix and the shallower node before it. Words that share a
+prefix share all the work for it, and memory follows a word's length.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ BLANK_RUN = re.compile(r" (?:\s|$)")
 # Encoded words that one Python worker keeps; beyond it the cache starts anew.
 CACHED_WORDS = 1_500_000
 
+# Bytes of ids that these words may have together, so that long runs do not pile up.
+CACHED_IDS = 64 << 20
+
 # Facts about neighbouring tokens and word endings that it keeps at most.
 CACHED_PAIRS = 1_000_000
 
@@ -125,8 +128,7 @@ class TrieEncoder:
         with the one before it is the part of the path that stays.
         """
         found: dict[str, bytes] = {}
-        codes: list[bytes | None] = [b""]
-        tokens: list[str] = [""]
+        starts, tokens = [0], [""]  # of each prefix's last token; -1 where a prefix has none
         before = ""
         packed, adjacent = self.packed, self.adjacent
         if len(self.lengths) > CACHED_PAIRS:
@@ -138,17 +140,16 @@ class TrieEncoder:
                 if a != b:
                     break
                 shared += 1
-            del codes[shared + 1:], tokens[shared + 1:]
+            del starts[shared + 1:], tokens[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                code, token = None, ""
+                begin, token = -1, ""
                 tail = word[end - 3:end] if end > 3 else word[:end]
                 for length in lengths(tail) or self.token_lengths(tail):
                     start = end - length
-                    if start < 0 or codes[start] is None:
+                    if start < 0 or starts[start] < 0:
                         continue
                     last = word[start:end]
-                    one = packed.get(last)
-                    if one is None:
+                    if last not in packed:
                         continue
                     if start:
                         stands = adjacent.get((tokens[start], last))
@@ -156,11 +157,15 @@ class TrieEncoder:
                             stands = self.stands(tokens[start], last)
                         if not stands:
                             continue
-                    code, token = codes[start] + one, last
+                    begin, token = start, last
                     break
-                codes.append(code)
+                starts.append(begin)
                 tokens.append(token)
-            found[word] = codes[-1]
+            path, end = [], len(word)
+            while end:
+                path.append(packed[tokens[end]])
+                end = starts[end]
+            found[word] = b"".join(reversed(path))
             before = word
         return found
 
@@ -183,6 +188,7 @@ class TextEncoder:
             "(" + "|".join(map(regex.escape, self.trie.special)) + ")") \
             if self.trie.special else None
         self.known: dict[str | tuple[str], bytes] = {}
+        self.known_bytes = 0
 
     def _pieces(self, text: str) -> list:
         """Parts of a text without special tokens whose encodings do not depend on each other.
@@ -224,14 +230,16 @@ class TextEncoder:
             else:
                 split[piece] = [w.encode().decode("latin-1") + self.end for w in words]
         codes = self.trie.encode(set().union(*split.values()))
+        self.known_bytes += sum(map(len, codes.values()))
         for piece, words in split.items():
             self.known[piece] = codes[words[0]] if len(words) == 1 \
                 else b"".join([codes[w] for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.known_bytes > CACHED_IDS:
             self.known.clear()
+            self.known_bytes = 0
         parts: list[list] = []
         for text in texts:
             runs = self.special.split(text) if self.special and "<" in text else [text]
