@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -68,6 +69,20 @@ def test_encoding_equals_the_library(odd_texts, name):
     assert [np.frombuffer(c, "<u4").tolist() for c in found] == expected
 
 
+def test_very_long_runs_are_encoded_within_their_length():
+    rng = random.Random(11)
+    runs = ["a" * 30_000, "".join(rng.choice("etaoinshr") for _ in range(200_000))]
+    path = bpe.vocabulary_path("byte_bpe_50k.json")
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(runs, add_special_tokens=False)]
+    encoder = bpe.TextEncoder(path)
+    tracemalloc.start()
+    found = encoder.encode(runs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [np.frombuffer(c, "<u4").tolist() for c in found] == expected
+    assert peak < 200 * sum(map(len, runs)) + (8 << 20)
+
+
 def test_word_codes_join_to_those_of_whole_texts(odd_texts):
     path = bpe.vocabulary_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -181,6 +196,27 @@ def test_language_of_held_out_texts(spark):
     assert held and np.mean([r["lang_pred"] == langs[r["doc_id"]] for r in held]) > 0.95
 
 
+def test_language_behind_a_shared_opening(spark):
+    rng = random.Random(14)
+    opening = sentence(rng, "lorem ipsum dolor sit amet consectetur elit sed".split(), 90)
+    langs = ["en" if i % 2 else "fr" for i in range(300)]
+    texts = [f"{opening} {sentence(rng, ENGLISH if l == 'en' else FRENCH, 80)}" for l in langs]
+    held = [r for r in language.identify(documents(spark, texts, langs)).collect() if r["held_out"]]
+    assert held and np.mean([r["lang_pred"] == langs[r["doc_id"]] for r in held]) > 0.95
+
+
+def test_missing_languages_are_filled_in(spark):
+    rng = random.Random(15)
+    own = ["en" if i % 2 else "fr" for i in range(200)]
+    texts = [sentence(rng, ENGLISH if l == "en" else FRENCH, 60) for l in own] + [None, "", "12 !?"]
+    langs = [None if i % 10 == 3 else l for i, l in enumerate([*own, "en", None, "fr"])]
+    docs = documents(spark, texts, langs)
+    found = {r["doc_id"]: r["lang"] for r in language.in_a_language(docs).collect()}
+    assert found == dict(enumerate(own))
+    bare = language.in_a_language(docs.where("lang is null")).collect()
+    assert {r["doc_id"] for r in bare} == set(range(3, 200, 10)) and {r["lang"] for r in bare} == {None}
+
+
 def test_toxic_and_poor_texts_are_found(spark):
     rng = random.Random(6)
     texts, labels = [], []

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.samples import fold, sample_by_class
@@ -24,9 +25,9 @@ WIDTHS = (2, 3, 4)
 CODES = 64
 UNDETERMINED = "und"
 
-# Labelled rows per language that training takes at most, and the characters of each.
+# Labelled rows per language that training takes at most, and the windows of each.
 TRAIN_ROWS = 400
-TRAIN_CHARS = 512
+TRAIN_WINDOWS = 6
 
 
 def byte_codes() -> np.ndarray:
@@ -120,13 +121,25 @@ class ByteNetwork:
                     w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
 
+def passages(text: str, doc_id: str, count: int = TRAIN_WINDOWS) -> Column:
+    """A text's characters if they are few, else one window from each of `count` equal parts.
+
+    Where in its part a window starts depends on the id, so that many documents
+    together show every part of their texts, and a shared opening teaches little.
+    """
+    size, part = F.length(text), F.floor(F.length(text) / count)
+    spread = [F.substring(text, (part * i + F.pmod(F.xxhash64(doc_id, F.lit(i)), part - WINDOW + 1)
+                                 + 1).cast("int"), F.lit(WINDOW)) for i in range(count)]
+    return F.when(size <= WINDOW * count, F.col(text)).otherwise(F.concat_ws(" ", *spread))
+
+
 def train(labelled: DataFrame, per_class: int = TRAIN_ROWS) -> ByteNetwork | None:
     """Fit the network on rows (doc_id, text, lang); none without labelled text.
 
-    At most `per_class` rows of each language are used, TRAIN_CHARS characters of each.
+    At most `per_class` rows of each language are used, TRAIN_WINDOWS windows of each.
     """
     rows = (sample_by_class(labelled.select("doc_id", "text", "lang"), "lang", per_class)
-            .select("lang", F.substring("text", 1, TRAIN_CHARS).alias("text"))
+            .select("lang", passages("text", "doc_id").alias("text"))
             .where(F.length(F.trim("text")) > 0).toPandas().sort_values(["lang", "text"]))
     if rows.empty:
         return None
@@ -139,15 +152,22 @@ def train(labelled: DataFrame, per_class: int = TRAIN_ROWS) -> ByteNetwork | Non
     return network
 
 
-def name_languages(column: pa.Array, network: ByteNetwork | None) -> tuple:
-    """(language, score) of each text in a column."""
+def with_letters(column: pa.Array) -> np.ndarray:
+    """Whether each text in a column has any letter."""
     data, bounds = text_bytes(column)
-    names = np.full(len(column), UNDETERMINED, dtype=object)
-    scores = np.zeros(len(column))
     letters = np.concatenate([[0], np.cumsum((BYTE_CODES[data] > 1) & (data < 0x80))])
     known = letters[bounds[1:]] > letters[bounds[:-1]]
     for i in np.flatnonzero(~known):
         known[i] = any(c.isalpha() for c in column[int(i)].as_py() or "")
+    return known
+
+
+def name_languages(column: pa.Array, network: ByteNetwork | None) -> tuple:
+    """(language, score) of each text in a column."""
+    data, bounds = text_bytes(column)
+    names = np.full(len(column), UNDETERMINED, dtype=object)
+    scores = np.zeros(len(column))
+    known = with_letters(column)
     if network is not None and len(data):
         codes, owner = windows(data, bounds)
         each = network.predict(codes)
@@ -178,16 +198,24 @@ def classify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def in_a_language(docs: DataFrame) -> DataFrame:
-    """The rows of docs, all columns, whose text is in some language: not null, and with letters."""
+    """The rows of docs whose text is in some language: not null, and with letters.
+
+    All columns stay. Rows without `lang` get the language that the network
+    names, after learning from the rows that have one; known ones are kept.
+    """
     network = train(docs.where(fold(5) != 0))
-    text = docs.columns.index("text")
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            names, _ = name_languages(part.column(text), network)
-            # Without labelled text to learn from, no language is known and all rows stay.
-            keep = names != UNDETERMINED if network is not None else np.ones(len(names), bool)
-            yield part.filter(pa.array(keep))
+            part = part.filter(pa.array(with_letters(part.column(text))))
+            missing = part.column(lang).is_null()
+            if network is not None and missing.true_count:
+                names, _ = name_languages(part.column(text).filter(missing), network)
+                named = pc.replace_with_mask(part.column(lang), missing,
+                                             pa.array(names, part.column(lang).type))
+                part = part.set_column(lang, part.schema.field(lang), named)
+            yield part
 
     return docs.mapInArrow(run, docs.schema)
 
