@@ -303,6 +303,40 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found[4] == found[5] == "Site name\nThree"
 
 
+def test_shared_lines_go_wherever_partitions_end(spark):
+    rng = random.Random(16)
+    texts = [[f"Line {rng.randrange(6)}" for _ in range(5)] + [f"Own {i % 25}"] for i in range(30)]
+    paths = ["/" + "".join(rng.choice("ab/") for _ in range(4)) for _ in texts]
+    rows = [(i, f"http://host{i % 2}{path}?q", "".join(f"<p>{line}</p>" for line in text))
+            for i, (path, text) in enumerate(zip(paths, texts))] * 2
+    first = {}  # text on a host -> its smallest path
+    for i, path in enumerate(paths):
+        key = i % 2, "\n".join(texts[i])
+        first[key] = min(path, first.get(key, path))
+    expected = {}
+    for i in range(len(texts)):
+        key = i % 2, "\n".join(texts[i])
+        place = lambda k: (first[k], hashlib.md5(k[1].encode()).hexdigest())
+        order = sorted((k for k in first if k[0] == key[0]), key=place)
+        at = order.index(key)
+        near = max(order[max(at - 1, 0):at] + order[at + 1:at + 2],
+                   key=lambda k: len(os.path.commonprefix([first[k], first[key]])))
+        gone = page_text.shared_lines(texts[i], near[1].split("\n"))
+        expected[i] = "\n".join(x for n, x in enumerate(texts[i]) if n not in gone)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 12, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+            found = page_text.main_text(pages.repartition(parts)).collect()
+            assert sorted((r["page_id"], r["text"]) for r in found) \
+                == sorted([*expected.items()] * 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("page, lines", [
     ("<p class=ad>Buy<p>One</p><p>Two</p>", ["One", "Two"]),
     ("<ul><li class=share>Share<li>One</li><li>Two</li></ul><p>Three</p>", ["One", "Two", "Three"]),
@@ -337,6 +371,8 @@ def test_empty_tables_give_empty_results(spark):
                   packing.pack_texts(docs, f"{path}/word_bpe_49k.json"), language.identify(docs),
                   toxicity.rate(docs, table), quality.rate(docs, table),
                   language_model.score_texts(docs, docs),
+                  page_text.main_text(docs.selectExpr("doc_id AS page_id", "text AS url",
+                                                      "text AS html", "lang AS host")),
                   embedding_dedup.near_duplicates(
                       spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert frame.count() == 0

@@ -2,10 +2,10 @@
 
 Markup names most of what surrounds an article: menus, footers, adverts, forms.
 Where a page has no article element, the rest of its furniture shows in the
-lines that it shares with the page of the same host whose URL path is nearest,
-leaving out copies of itself; these lines are found by a longest common subsequence and deleted. Lines
-inside an article are never deleted for being shared, as articles quote and
-repeat one another.
+lines that it shares with the nearest such page: the one of the same host with
+other text whose URL path agrees with its own for longest. These lines are
+found by a longest common subsequence and deleted. Lines inside an article are
+never deleted for being shared, as articles quote and repeat one another.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from tremorlake.llm.stored import stored
 from tremorlake.llm.texts import slices
+from tremorlake.session import new_run_path
 
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|"
                     r"textarea|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
@@ -188,72 +191,97 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
+@F.pandas_udf(IntegerType())
+def shared_length(path: pd.Series, other: pd.Series) -> pd.Series:
+    """Characters that two paths have in common from their start."""
+    return pd.Series([len(os.path.commonprefix([a or "", b or ""])) for a, b in zip(path, other)])
+
+
+def nearest_pages(places: DataFrame) -> DataFrame:
+    """For each (host, path, digest) the digest, as `other`, of the nearest one on its host.
+
+    In order of host and path the nearest page stands right before or after a
+    page. Each partition of that order also gets the last page before it and the
+    first one after it, so its borders do not show. Pages alone on their host
+    are left out.
+    """
+    place = F.struct("host", "path", "digest")
+    placed = stored(places.repartitionByRange("host", "path", "digest")
+                    .select("host", "path", "digest", F.spark_partition_id().alias("part")))
+    parts = Window.orderBy("part")  # over one row per partition
+    ends = placed.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    guests = (ends.select("part", F.array(F.lag("high").over(parts), F.lead("low").over(parts))
+                          .alias("ends"))
+              .select("part", F.explode("ends").alias("end")).where("end IS NOT NULL")
+              .select("end.*", "part", F.lit(True).alias("guest")))
+    beside = Window.partitionBy("part").orderBy("host", "path", "digest")
+    near = (placed.withColumn("guest", F.lit(False)).union(guests)
+            .select("host", "path", "digest", "guest", F.lag(place).over(beside).alias("before"),
+                    F.lead(place).over(beside).alias("after"))
+            .where("NOT guest")
+            .select("host", "digest", "before", "after",
+                    shared_length("path", "before.path").alias("ahead"),
+                    shared_length("path", "after.path").alias("behind")))
+    before, after = (F.coalesce(F.col(side)["host"] == F.col("host"), F.lit(False))
+                     for side in ("before", "after"))
+    return near.select(
+        "host", "digest",
+        F.when(before & (~after | (F.col("ahead") >= F.col("behind"))), F.col("before.digest"))
+        .when(after, F.col("after.digest")).alias("other")).where("other IS NOT NULL")
+
+
+def without_shared_lines(pages: DataFrame) -> DataFrame:
+    """(host, digest, own) for pages (host, path, digest, text): text without shared lines."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            own = []
+            for text, other in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
+                lines = text.split("\n")
+                gone = shared_lines(lines, other.split("\n"))
+                own.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(own, pa.string())],
+                                             names=["host", "digest", "own"])
+
+    # Copies on one host count once, so that a page is compared with other text.
+    near = nearest_pages(pages.groupBy("host", "digest").agg(F.min("path").alias("path")))
+    texts = pages.select("digest", "text").dropDuplicates(["digest"])
+    return (near.join(texts, "digest").join(texts.toDF("other", "other_text"), "other")
+            .select("host", "digest", "text", "other_text")
+            .mapInArrow(cut, "host string, digest string, own string"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row; blocks of text joined by newlines.
 
-    Pages are laid out by host and URL path, and each looks at the nearest pages
-    with other lines on both sides there; the first and last of a partition have
-    only one side. A null or
-    empty page has empty text. Pages alone on their host, or without a URL
-    that names a host, keep every line that markup does not rule out.
+    A null or empty page has empty text. Pages alone on their host, or without a
+    URL that names a host, keep every line that markup does not rule out.
+    Repeated rows each get a row, with equal text; an empty table gives none.
+    Every page is parsed once: its text is written to the shared folder, and
+    only pages without an article are shuffled.
     """
-    parts = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
-    placed = pages.select(
-        "page_id", "url", "html",
-        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), parts, 1)).alias("host"),
-        F.regexp_extract(F.coalesce("url", F.lit("")), parts, 2).alias("path"))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            for page_id, url, page, host, path in zip(*(c.to_pylist() for c in part.columns)):
-                yield (page_id, url, host, path, *page_lines(page or ""))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(before, own, after) -> Iterator[tuple]:
-            host, lines, pages = own
-            near = [(path, other[1]) for other, path in (
-                (before, before and before[2][-1][2]), (after, after and after[2][0][2]))
-                if other and host and other[0] == host]
-            texts: dict[int | None, str] = {}
-            for page_id, url, path, article in pages:
-                side = None
-                if near and not article:
-                    side = max(range(len(near)),
-                               key=lambda n: len(os.path.commonprefix([near[n][0], path])))
-                if side not in texts:
-                    gone = set() if side is None else shared_lines(lines, near[side][1])
-                    texts[side] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
-                yield page_id, url, texts[side], len(texts[side])
-
-        def batch(done: list[tuple]) -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*done), kinds)],
-                names=["page_id", "url", "text", "n_chars"])
-
-        def compared() -> Iterator[tuple]:
-            before, own = None, None
-            for (host, lines), same in groupby(rows(batches), key=lambda row: (row[2], row[4])):
-                after = host, lines, [(row[0], row[1], row[3], row[5]) for row in same]
-                if own:
-                    yield from results(before, own, after)
-                before, own = own, after
-            if own:
-                yield from results(before, own, None)
-
-        done, size = [], 0
-        for row in compared():
-            done.append(row)
-            size += row[3]
-            if size > 1 << 20:
-                yield batch(done)
-                done, size = [], 0
-        if done:
-            yield batch(done)
-
-    return (placed.repartitionByRange("host", "path", "page_id")
-            .sortWithinPartitions("host", "path", "page_id")
-            .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
+            found = [page_lines(page or "") for page in part.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:2], pa.array(["\n".join(lines) for lines, _ in found], pa.string()),
+                 pa.array([article for _, article in found], pa.bool_())],
+                names=["page_id", "url", "text", "article"])
+
+    spark = pages.sparkSession
+    path = f"{new_run_path(spark, 'pages')}/parsed"
+    pages.select("page_id", "url", "html").mapInArrow(
+        parse, "page_id long, url string, text string, article boolean").write.parquet(path)
+    address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
+    url = F.coalesce("url", F.lit(""))
+    parsed = spark.read.parquet(path).withColumn("host", F.lower(F.regexp_extract(url, address, 1)))
+    compared = ~F.col("article") & (F.col("text") != "") & (F.col("host") != "")
+    bare = parsed.where(compared).select(
+        "page_id", "url", "text", "host", F.regexp_extract(url, address, 2).alias("path"),
+        F.md5("text").alias("digest"))
+    cut = bare.join(without_shared_lines(bare), ["host", "digest"], "left") \
+        .select("page_id", "url", F.coalesce("own", "text").alias("text"))
+    return parsed.where(~compared).select("page_id", "url", "text").union(cut) \
+        .withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
