@@ -156,6 +156,17 @@ def test_similar_documents_match_brute_force(spark, odd_texts, words, percent):
         {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_parity_bits_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 250, 256, 257, 3000):
+        base = np.unique(rng.integers(0, 2 ** 63, size, dtype=np.uint64))
+        for changed in (0, 1, size // 10, size):
+            other = np.union1d(base[changed:], rng.integers(0, 2 ** 63, changed + 1, dtype=np.uint64))
+            apart = shingle_join.bits_apart(*map(shingle_join.parity_bits, (base, other)))
+            assert apart <= len(np.setxor1d(base, other))
+            assert changed < size or size < 250 or apart > size / 4
+
+
 def test_near_embeddings_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 40)  # several cells and blocks
     rng = np.random.default_rng(2)

@@ -3,8 +3,9 @@
 Take the n-grams of two documents in one order, rarest first. When the sets are
 similar enough, a short prefix of each must share an n-gram. Documents with
 equal sets count as one, and those with the same prefix and size join as one
-group; group pairs that share a prefix n-gram are expanded to their members, and
-these are verified on their whole sets.
+group; group pairs that share a prefix n-gram are expanded to their members.
+A short bit vector of each set rules out most unlike pairs; the rest are
+verified on their whole sets.
 
 Families of near copies would make pairs by the square. So documents are first
 compared with one hub for each n-gram and size; after that only pairs that no
@@ -100,8 +101,29 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return np.minimum(total.ravel(), 2 ** 32 - 1).astype(np.uint32)
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """One bit for each member or two, each member flipping the bit that its hash names.
+
+    Members that two sets share flip the same bits, so their vectors differ in
+    no more places than the sets differ in members.
+    """
+    size = 1 << max(8, (len(grams) - 1).bit_length())
+    flips = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(bool)).tobytes()
+
+
+def bits_apart(left: bytes, right: bytes) -> int:
+    """Places where two such vectors differ; the longer one is folded to the other's length."""
+    x, y = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def profiles(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """Per row: doc_id, n_shingles, digests of the set and of its prefix, and the prefix."""
+    """Per row: doc_id, n_shingles, digests of the set and its prefix, the prefix, parity bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = ngram_sets(part.column(1), words)
@@ -120,11 +142,13 @@ def profiles(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) -
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(same), pa.array(alike),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate(prefixes)))],
-                names=["doc_id", "n_shingles", "same", "alike", "prefix"])
+                                          pa.array(np.concatenate(prefixes))),
+                 pa.array([parity_bits(s) if len(s) else b"" for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "same", "alike", "prefix", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>")
+        run, "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>, "
+             "bits binary")
 
 
 def marked_ids(ids: DataFrame) -> np.ndarray:
@@ -138,6 +162,22 @@ def marked_ids(ids: DataFrame) -> np.ndarray:
     return marks
 
 
+def possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bit vectors do not rule out that their sets are similar enough."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, left, right = (c.to_pylist() for c in batch.columns[2:])
+            kept = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * n
+                    for n, x, y in zip(size, left, right)]
+            yield pa.RecordBatch.from_arrays(
+                [c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
+
+    own = rows.where("n_shingles > 0").select("doc_id", "n_shingles", "bits")
+    return (pairs.join(own.toDF("a", "m", "x"), "a").join(own.toDF("b", "n", "y"), "b")
+            .select("a", "b", F.expr("m + n"), "x", "y").mapInArrow(check, "a long, b long")
+            .distinct())
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough.
 
@@ -235,7 +275,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     inside = members.where("doc_id <> hub").select(F.col("hub").alias("a"),
                                                    F.col("doc_id").alias("b"))
     tried = stored(expand(near).union(inside).distinct())
-    links = stored(verified(tried, docs, words, percent))
+    links = stored(verified(possible(tried, rows, percent), docs, words, percent))
     part = connected_components(links.union(equal))
 
     # What is left: pairs in different components, in one group or with a shared n-gram.
@@ -257,7 +297,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .where("a < b and x <> y").select("a", "b")
     rest = expand(across).union(within).distinct().join(tried, ["a", "b"], "left_anti")
     # Links found since then join whole components, and there are few of them.
-    late = parts(verified(rest, docs, words, percent), "a") \
+    late = parts(verified(possible(rest, rows, percent), docs, words, percent), "a") \
         .select(F.col("component").alias("a"), "b")
     late = parts(late, "b").select("a", F.col("component").alias("b"))
     joined = connected_components(late).toDF("component", "whole")
