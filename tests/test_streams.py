@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -134,3 +136,51 @@ def test_daily_stream_counts_latest_versions(spark, folder, tmp_path):
                 .agg(F.count(F.lit(1)).alias("cnt"), F.min("mag").alias("min"),
                      F.max("mag").alias("max"), F.avg("mag").alias("mean")))
     assert normalise(spark_rows(daily)) == normalise(spark_rows(expected))
+
+
+def _plain_alerts(path: str) -> set[tuple]:
+    """The alerts by plain Python over all landed responses at once."""
+    versions = {}
+    for r in pq.read_table(path).to_pylist():
+        try:
+            body = json.loads(r["body"]) if r["http_status"] == 200 else {}
+            features = body["features"][:max(body["metadata"]["count"], 0)]
+        except (ValueError, KeyError, TypeError):
+            continue
+        for f in features:
+            p, (lon, lat) = f["properties"], (f["geometry"]["coordinates"] + [None] * 2)[:2]
+            versions.setdefault(f["id"], []).append(
+                (r["fetched_at"], p["updated"], p["mag"], p["title"], p["time"], lat, lon))
+    last = lambda v: (v is None, 0 if v is None else v)
+    strong = lambda v: None not in (v[2], v[5], v[6]) and v[2] >= 4 \
+        and 17 <= v[5] <= 20 and -69 <= v[6] <= -63.5
+    found = set()
+    for key, own in versions.items():
+        alarms = [v for v in own if strong(v)]
+        if key is None or not alarms:
+            continue
+        new = min(own, key=lambda v: (last(v[1] and -v[1]), last(v[2] and -v[2]), *map(last, v[3:])))
+        found.add((key, min(v[0] for v in alarms), max(v[2] for v in alarms), new[3], new[2],
+                   new[4] is not None and datetime(1970, 1, 1) + timedelta(seconds=new[4] // 1000)
+                   or None, new[5], new[6], not strong(new)))
+    return found
+
+
+def test_alerts_match_plain_python_and_are_logged_once(spark, folder, tmp_path):
+    path = tables.table_path(folder, "feed_responses")
+    order = _shuffled(pq.read_metadata(path).num_rows, 5)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(path, landing, order[: len(order) // 2])
+    feed_stream.run_event_alerts(spark, landing, state, files_per_batch=2)
+    table = pq.read_table(path)
+    for k, i in enumerate([*order[len(order) // 2:], order[0]]):  # one response lands again
+        pq.write_table(table.take([i]), os.path.join(landing, f"late-{k:05d}.parquet"))
+    feed_stream.run_event_alerts(spark, landing, state, files_per_batch=3)
+    got = [tuple(r) for r in feed_stream.run_event_alerts(spark, landing, state).collect()]
+    expected = _plain_alerts(path)
+    assert len(got) == len(expected) > 0 and set(got) == expected
+    logged = {kind: [r["id"] for r in spark.read.parquet(f"{state}/{kind}/*").collect()]
+              for kind in ("alerts", "withdrawals")}
+    assert sorted(logged["alerts"]) == sorted(r[0] for r in expected)
+    assert len(logged["withdrawals"]) == len(set(logged["withdrawals"]))
+    assert {r[0] for r in expected if r[-1]} <= set(logged["withdrawals"])

@@ -107,22 +107,24 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
 
 
-def feature_rows(checked: DataFrame) -> DataFrame:
+def feature_rows(checked: DataFrame, *more: str) -> DataFrame:
     """One flat row per taken feature of the valid responses of a checked frame.
 
+    ``more`` names further columns of the response to put on each row.
+
     ``features`` is null for every response that is not valid. An outer
     explode with a filter on the position drops those responses: a filter
     on the status, or the one Spark infers from a plain explode, would be
     pushed below the spread and parse every body a second time, whereas a
     filter on a generated column stays above the parse.
     """
-    exploded = (checked.select("response_id",
+    exploded = (checked.select("response_id", *more,
                                F.posexplode_outer("features").alias("_pos", "f"))
                 .where(F.col("_pos").isNotNull()))
     coords = F.col("f.geometry.coordinates")
     props = "f.properties"
     return exploded.select(
-        "response_id",
+        "response_id", *more,
         F.col("f.id").alias("id"),
         F.col(f"{props}.time").try_cast("bigint").alias("time"),
         F.col(f"{props}.updated").try_cast("bigint").alias("updated"),

@@ -1,6 +1,6 @@
 """Structured Streaming over landed feed responses.
 
-Three streams read the landing folder with a checkpointed file source. Each
+Four streams read the landing folder with a checkpointed file source. Each
 micro-batch writes only its own rows; they are merged when all input is read.
 
 * ``run_feed_upsert`` keeps the feed-event table current: landed rows are
@@ -12,6 +12,8 @@ micro-batch writes only its own rows; they are merged when all input is read.
   magnitude statistics derived from it. Revisions replace their earlier
   version even when they move an event to another day or arrive late; there
   is no watermark, so nothing is dropped as late.
+* ``run_event_alerts`` raises an alert for every strong event in the batch that
+  first shows it, and takes it back when its newest version is weaker.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
+from tremorlake.functions.timefn import epoch_ms_to_second
 from tremorlake.operators import clean, merge, spatial
 from tremorlake.session import new_run_path
 from tremorlake.sources import feed as feed_src
@@ -93,14 +96,18 @@ def merge_stream_rows(batch_one: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _stage_feed(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None,
-                prepare: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the prepared rows and the refused responses of each micro-batch."""
+                prepare: Callable[[DataFrame], DataFrame],
+                then: Callable[[DataFrame, int], None] = lambda rows, batch_id: None) -> None:
+    """Write the prepared rows and the refused responses of each micro-batch.
+
+    ``then`` gets the written rows and the batch id; a retried batch calls it again.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = staged_batch(feed_src.checked_responses(batch), f"{state_dir}/checked",
                                batch_id)
         feed_src.quarantine(checked).write.mode("overwrite") \
             .parquet(f"{state_dir}/quarantine/{batch_id:012d}")
-        staged_batch(prepare(checked), state_dir, batch_id)
+        then(staged_batch(prepare(checked), state_dir, batch_id), batch_id)
 
     _run(_responses_stream(spark, source, files_per_batch), state_dir, handle)
 
@@ -210,3 +217,78 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_daily(spark, tables.table_path(data_dir, "feed_responses"),
                           new_run_path(spark, "stream_daily_stats"))
 
+
+ALERTS, WITHDRAWALS = "alerts", "withdrawals"
+VERSION = ["title", "mag", "time", "updated", "lat", "lon"]
+ALERT_STATE = ("id string, alerted_at timestamp_ntz, max_mag double, title string, mag double, "
+               "time bigint, updated bigint, lat double, lon double")
+
+
+def _strong(min_mag: float) -> Column:
+    """Whether a version is strong enough and near enough to raise an alert."""
+    return F.coalesce((F.col("mag") >= min_mag) & F.col("lat").between(17, 20)
+                      & F.col("lon").between(-69, -63.5), F.lit(False))
+
+
+def _alert_state(rows: DataFrame) -> DataFrame:
+    """One row per id: first alert, greatest strong magnitude and newest version.
+
+    Rows can be combined in any order and more than once with the same result.
+    """
+    ordered = [-F.col("updated"), -F.col("mag"), *(F.col(c) for c in ("title", "time", "lat", "lon"))]
+    key = F.struct(*(part.alias(f"k{i}{j}") for i, c in enumerate(ordered)
+                     for j, part in enumerate((c.isNull(), c))))
+    return (rows.groupBy("id")
+            .agg(F.min("alerted_at").alias("alerted_at"), F.max("max_mag").alias("max_mag"),
+                 F.min_by(F.struct(*VERSION), key).alias("newest"))
+            .select("id", "alerted_at", "max_mag", "newest.*"))
+
+
+def _log_once(rows: DataFrame, state_dir: str, kind: str, batch_id: int) -> None:
+    """Write the rows whose id no earlier batch has logged."""
+    spark = rows.sparkSession
+    earlier = [f"{state_dir}/{kind}/{i:012d}" for i in committed_batches(spark, state_dir, kind)
+               if i < batch_id]
+    if earlier:
+        rows = rows.join(spark.read.parquet(*earlier).select("id"), "id", "left_anti")
+    rows.write.mode("overwrite").parquet(f"{state_dir}/{kind}/{batch_id:012d}")
+
+
+def run_event_alerts(spark: SparkSession, source: str, state_dir: str, min_mag: float = 4.0,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Every event that was ever strong, with its newest version and whether that withdraws it.
+
+    Each micro-batch logs the alerts that no earlier one raised to ``alerts``;
+    withdrawals are logged to ``withdrawals`` when all landed input is read, once
+    per event. Features without an id are left out, as nothing could withdraw them.
+    """
+    strong = _strong(min_mag)
+
+    def prepare(checked: DataFrame) -> DataFrame:
+        rows = feed_src.feature_rows(checked, "fetched_at").where(F.col("id").isNotNull())
+        return _alert_state(rows.select(
+            "id", F.when(strong, F.col("fetched_at")).alias("alerted_at"),
+            F.when(strong, F.col("mag")).alias("max_mag"), *VERSION))
+
+    def alert(rows: DataFrame, batch_id: int) -> None:
+        _log_once(rows.where(F.col("alerted_at").isNotNull()).select("id", "alerted_at", "max_mag"),
+                  state_dir, ALERTS, batch_id)
+
+    _stage_feed(spark, source, state_dir, files_per_batch, prepare, alert)
+    state = merge_changes(spark, state_dir, spark.createDataFrame([], ALERT_STATE),
+                          lambda changes, table: _alert_state(table.unionByName(changes)))
+    found = state.where(F.col("alerted_at").isNotNull()).select(
+        "id", "alerted_at", "max_mag", "title", "mag",
+        epoch_ms_to_second(F.col("time")).alias("date_time"), "lat", "lon",
+        (~strong).alias("withdrawn"))
+    merged = committed_batches(spark, state_dir)
+    if merged and merged[-1] not in committed_batches(spark, state_dir, WITHDRAWALS):
+        _log_once(found.where("withdrawn").select("id", "title", "mag"), state_dir, WITHDRAWALS,
+                  merged[-1])
+    return found
+
+
+def stream_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for events of magnitude 4 or more, from the landed responses."""
+    return run_event_alerts(spark, tables.table_path(data_dir, "feed_responses"),
+                            new_run_path(spark, "stream_event_alerts"))
