@@ -138,7 +138,7 @@ def test_daily_stream_counts_latest_versions(spark, folder, tmp_path):
     assert normalise(spark_rows(daily)) == normalise(spark_rows(expected))
 
 
-def _plain_alerts(path: str) -> set[tuple]:
+def _plain_alerts(path: str, min_mag: float) -> set[tuple]:
     """The alerts by plain Python over all landed responses at once."""
     versions = {}
     for r in pq.read_table(path).to_pylist():
@@ -152,7 +152,7 @@ def _plain_alerts(path: str) -> set[tuple]:
             versions.setdefault(f["id"], []).append(
                 (r["fetched_at"], p["updated"], p["mag"], p["title"], p["time"], lat, lon))
     last = lambda v: (v is None, 0 if v is None else v)
-    strong = lambda v: None not in (v[2], v[5], v[6]) and v[2] >= 4 \
+    strong = lambda v: None not in (v[2], v[5], v[6]) and v[2] >= min_mag \
         and 17 <= v[5] <= 20 and -69 <= v[6] <= -63.5
     found = set()
     for key, own in versions.items():
@@ -171,14 +171,15 @@ def test_alerts_match_plain_python_and_are_logged_once(spark, folder, tmp_path):
     order = _shuffled(pq.read_metadata(path).num_rows, 5)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     _land(path, landing, order[: len(order) // 2])
-    feed_stream.run_event_alerts(spark, landing, state, files_per_batch=2)
+    feed_stream.run_event_alerts(spark, landing, state, 2.0, files_per_batch=2)
     table = pq.read_table(path)
     for k, i in enumerate([*order[len(order) // 2:], order[0]]):  # one response lands again
         pq.write_table(table.take([i]), os.path.join(landing, f"late-{k:05d}.parquet"))
-    feed_stream.run_event_alerts(spark, landing, state, files_per_batch=3)
-    got = [tuple(r) for r in feed_stream.run_event_alerts(spark, landing, state).collect()]
-    expected = _plain_alerts(path)
-    assert len(got) == len(expected) > 0 and set(got) == expected
+    feed_stream.run_event_alerts(spark, landing, state, 2.0, files_per_batch=3)
+    got = [tuple(r) for r in feed_stream.run_event_alerts(spark, landing, state, 2.0).collect()]
+    expected = _plain_alerts(path, 2.0)
+    assert len(got) == len(expected) and set(got) == expected
+    assert any(r[-1] for r in expected)
     logged = {kind: [r["id"] for r in spark.read.parquet(f"{state}/{kind}/*").collect()]
               for kind in ("alerts", "withdrawals")}
     assert sorted(logged["alerts"]) == sorted(r[0] for r in expected)
