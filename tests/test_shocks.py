@@ -153,3 +153,39 @@ def test_empty_catalogs(spark):
     catalog = shocks.deduplicated_catalog(quake, network, matches)
     assert (matches.count(), catalog.count()) == (0, 0)
     assert shocks.aftershock_sequences(catalog, lambda t: t).count() == 0
+
+
+def test_pairs_in_a_crowd_match_a_plain_walk(spark, monkeypatch):
+    """Hundreds of shocks within seconds and a few kilometres (made up for the test), and some around them."""
+    rng = np.random.default_rng(3)
+    start = dt.datetime(2024, 1, 1)
+
+    def events(count, spread, prefix):
+        return [(f"{prefix}{i % (count - 5)}", start + dt.timedelta(seconds=int(rng.integers(-spread, spread + 1))),
+                 round(17.4 + rng.normal(0, 0.03), 4), round(-66.2 + rng.normal(0, 0.03), 4)) for i in range(count)]
+
+    feed = events(150, 2, "a") + events(60, 40, "b")
+    feed = list({e[0]: e for e in feed}.values())
+    network = events(130, 3, "n") + events(60, 40, "m")
+    shape = "id string, date_time timestamp_ntz, lat double, lon double"
+
+    def table(rows, columns, schema):
+        known = spark.createDataFrame(rows, shape)
+        return known.select(*[known[c] if c in known.columns else shocks.F.lit(None).cast(schema[c].dataType).alias(c)
+                              for c in columns])
+
+    quake = table(feed, schemas.QUAKE_COLUMNS, schemas.QUAKE_EVENTS)
+    local = table(network + network[:9], schemas.NETWORK_COLUMNS, schemas.NETWORK_EVENTS)
+    names = ["id", "date_time", "lat", "lon"]
+    expected = plain_matches(*[[dict(zip(names, e)) for e in rows] for rows in (feed, network)])
+    sizes, candidates = [], shocks.pair_candidates
+
+    def counted(*args, **options):
+        found = candidates(*args, **options).localCheckpoint()
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(shocks, "pair_candidates", counted)
+    found = shocks.catalog_matches(quake, local, lambda t: t.localCheckpoint()).collect()
+    assert normalise(map(tuple, found)) == normalise(expected)
+    assert sum(sizes) < 150 * 130 / 4

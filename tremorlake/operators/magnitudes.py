@@ -11,16 +11,17 @@ from tremorlake.functions.timefn import ntz
 from tremorlake.operators import shocks, spatial
 
 
-def magnitude_lines(quake: DataFrame, network: DataFrame, matches: DataFrame) -> DataFrame:
+def magnitude_lines(quake: DataFrame, network: DataFrame, matches: DataFrame,
+                    save: shocks.Save = lambda rows: rows) -> DataFrame:
     """For each network magnitude type, the line that predicts the feed's magnitude.
 
     Least squares over shocks that both catalogs recorded with a positive
     magnitude; letter case of the type is ignored. slope and intercept are null
     where all network magnitudes are equal. pairs counts the shocks.
     """
-    feed = shocks.feed_events(quake).select(F.col("id").alias("feed_id"), F.col("mag").alias("feed_mag"))
+    feed = shocks.feed_events(quake, save).select(F.col("id").alias("feed_id"), F.col("mag").alias("feed_mag"))
     key = {f"network_{c.removeprefix('date_')}": c for c in shocks.NETWORK_KEY}
-    local = shocks.network_shocks(network).select(
+    local = shocks.network_shocks(network, save).select(
         *[F.col(c).alias(name) for name, c in key.items()], "mag", F.lower("magType").alias("mag_type"))
     both = matches.join(feed, "feed_id").join(local, list(key)).where(
         "mag > 0 AND feed_mag > 0 AND mag_type IS NOT NULL")

@@ -31,8 +31,14 @@ EARTH_KM = 6371.0
 PAIR_SECONDS = 2
 PAIR_METRES = 10_000
 
+# A cell with more network events is a crowd. Its pairs are sought step by step, up to these distances.
+CROWD = 64
+CROWD_METRES = (50, 700, PAIR_METRES)
+
 NETWORK_KEY = ["id", "date_time", "lat", "lon"]
 EVENT_KEY = ["catalog", "id", "date_time", "lat", "lon"]
+PAIR_SIDES = ["feed_id"], ["network_id", "network_time", "network_lat", "network_lon"]
+CELL = ["x", "y", "z", "t"]
 
 
 def _seconds(time: Column) -> Column:
@@ -47,59 +53,114 @@ def great_circle_metres(a: Column, b: Column) -> Column:
     return F.round(F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * (2000 * EARTH_KM)).cast("bigint")
 
 
+def _axes(cell_km: float, cell_seconds: float) -> dict[str, tuple[Column, float]]:
+    """Coordinates in a ball, so that poles and the date line need no care, and time; with cell sizes."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return {"x": (F.cos(lat) * F.cos(lon) * EARTH_KM, cell_km),
+            "y": (F.cos(lat) * F.sin(lon) * EARTH_KM, cell_km),
+            "z": (F.sin(lat) * EARTH_KM, cell_km),
+            "t": (_seconds(F.col("date_time")), cell_seconds)}
+
+
+def in_cells(events: DataFrame, cell_km: float, cell_seconds: float) -> DataFrame:
+    """The events with the cell x, y, z, t that each is in."""
+    return events.select("*", *[F.floor(at / size).alias(axis)
+                                for axis, (at, size) in _axes(cell_km, cell_seconds).items()])
+
+
+def in_reached_cells(sources: DataFrame, km: Column, seconds: Column,
+                     cell_km: float, cell_seconds: float) -> DataFrame:
+    """The sources, each once for every cell x, y, z, t that it can reach."""
+    far = {axis: km * 1.0001 + 0.001 for axis in "xyz"} | {"t": seconds}
+    axes = _axes(cell_km, cell_seconds)
+    found = sources.select("*", *[
+        F.sequence(F.floor((at - far[axis]) / size), F.floor((at + far[axis]) / size)).alias(axis)
+        for axis, (at, size) in axes.items()])
+    for axis in axes:
+        found = found.withColumn(axis, F.explode(axis))
+    return found
+
+
 def within_reach(sources: DataFrame, events: DataFrame, km: Column, seconds: Column,
                  cell_km: float, cell_seconds: float) -> DataFrame:
     """All (source, event, distance_m) where the event lies within the source's reach.
 
     km and seconds are expressions over the sources' columns, limits included.
-    Space (as coordinates in a ball, so that poles and the date line need no
-    care) and time are cut into cells. Each event is in one cell and each source
+    Space and time are cut into cells. Each event is in one cell and each source
     goes to the cells it can reach, so pairs meet in an equi-join, each once.
     Events without a place or time are in no pair. The cell sizes only decide
     the amount of work.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    axes = {"x": (F.cos(lat) * F.cos(lon) * EARTH_KM, cell_km, km * 1.0001 + 0.001),
-            "y": (F.cos(lat) * F.sin(lon) * EARTH_KM, cell_km, km * 1.0001 + 0.001),
-            "z": (F.sin(lat) * EARTH_KM, cell_km, km * 1.0001 + 0.001),
-            "t": (_seconds(F.col("date_time")), cell_seconds, seconds)}
-    left = sources.select(F.struct(*sources.columns).alias("source"), seconds.alias("reach_s"),
-                          (km * 1000).alias("reach_m"),
-                          *[F.sequence(F.floor((at - far) / size), F.floor((at + far) / size)).alias(axis)
-                            for axis, (at, size, far) in axes.items()])
-    for axis in axes:
-        left = left.withColumn(axis, F.explode(axis))
-    right = events.select(F.struct(*events.columns).alias("event"),
-                          *[F.floor(at / size).alias(axis) for axis, (at, size, _) in axes.items()])
+    left = in_reached_cells(sources.withColumns({"reach_s": seconds, "reach_m": km * 1000}),
+                            km, seconds, cell_km, cell_seconds) \
+        .select(F.struct(*sources.columns).alias("source"), "reach_s", "reach_m", *CELL)
+    right = in_cells(events, cell_km, cell_seconds).select(F.struct(*events.columns).alias("event"), *CELL)
     apart = F.abs(_seconds(F.col("event.date_time")) - _seconds(F.col("source.date_time")))
-    return (left.join(right, list(axes)).where(apart <= F.col("reach_s"))
+    return (left.join(right, CELL).where(apart <= F.col("reach_s"))
             .withColumn("distance_m", great_circle_metres(F.col("source"), F.col("event")))
             .where(F.col("distance_m") <= F.col("reach_m"))
             .select("source", "event", "distance_m"))
 
 
-def feed_events(quake: DataFrame) -> DataFrame:
+def _first_rows(rows: DataFrame, keys: list[str], greatest: list[str], save: Save) -> DataFrame:
+    """As `merge.first_per_key`; rows whose key occurs once stay where they are."""
+    repeated = save(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                    .select(*[F.col(k).alias(f"same_{k}") for k in keys]))
+    same = [F.col(k).eqNullSafe(F.col(f"same_{k}")) for k in keys]
+    return rows.join(repeated, same, "left_anti").unionByName(
+        merge.first_per_key(rows.join(repeated, same, "left_semi"), keys, greatest))
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def feed_events(quake: DataFrame, save: Save = _as_is) -> DataFrame:
     """One stored row per feed event: the newest version, of equal ones the strongest."""
-    return merge.first_per_key(quake.select(*schemas.QUAKE_COLUMNS), ["id"], ["updated_datetime", "mag"])
+    return _first_rows(quake.select(*schemas.QUAKE_COLUMNS), ["id"], ["updated_datetime", "mag"], save)
 
 
-def network_shocks(network: DataFrame) -> DataFrame:
+def network_shocks(network: DataFrame, save: Save = _as_is) -> DataFrame:
     """One stored row per network event, the strongest; shocks of one second share an id."""
-    return merge.first_per_key(network.select(*schemas.NETWORK_COLUMNS), NETWORK_KEY, ["mag"])
+    return _first_rows(network.select(*schemas.NETWORK_COLUMNS), NETWORK_KEY, ["mag"], save)
 
 
-def pair_candidates(feed: DataFrame, network: DataFrame) -> DataFrame:
+def pair_candidates(feed: DataFrame, network: DataFrame, metres: int = PAIR_METRES,
+                    seconds: int = PAIR_SECONDS, **cells: float) -> DataFrame:
     """Feed and network events that are near enough in time and place to be one shock."""
-    pairs = within_reach(feed.select(*NETWORK_KEY), network.select(*NETWORK_KEY).distinct(),
-                         F.lit(PAIR_METRES / 1000), F.lit(PAIR_SECONDS),
-                         cell_km=PAIR_METRES / 250, cell_seconds=4 * PAIR_SECONDS)
+    pairs = within_reach(feed.select(*NETWORK_KEY), network.select(*NETWORK_KEY),
+                         F.lit(metres / 1000), F.lit(seconds), **cells)
     return pairs.select(
         F.col("source.id").alias("feed_id"), F.col("source.date_time").alias("feed_time"),
-        *[F.col(f"event.{c}").alias(f"network_{c.removeprefix('date_')}") for c in NETWORK_KEY],
+        *[F.col(f"event.{c}").alias(name) for c, name in zip(NETWORK_KEY, PAIR_SIDES[1])],
         (_seconds(F.col("event.date_time")) - _seconds(F.col("source.date_time"))).cast("int")
         .alias("seconds_apart"), "distance_m")
 
 
+def _settle(candidates: DataFrame, left: list[str], right: list[str], order: list[Column],
+            save: Save, known: Column) -> tuple[DataFrame, DataFrame]:
+    """(kept, open) candidates; see `one_to_one`.
+
+    Where `known` is false, the left side may have candidates that are not given.
+    Such candidates, and what depends on them, stay open.
+    """
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    rest, kept = candidates, []
+    while True:
+        sides = [Window.partitionBy(*side) for side in (left, right)]
+        state = save(rest.withColumn("key", key).select(
+            "*", *[(F.min("key").over(side) == F.col("key")).alias(f"first_{i}") for i, side in enumerate(sides)],
+            *[(F.count(F.lit(1)).over(side) > 1).alias(f"rivals_{i}") for i, side in enumerate(sides)]).drop("key"))
+        first = F.col("first_0") & F.col("first_1") & known
+        kept.append(state.where(first).select(*candidates.columns))
+        rest = state.where(~first).select(*candidates.columns)
+        if rest.isEmpty() or kept[-1].isEmpty():
+            return reduce(DataFrame.unionByName, kept), rest
+        for i, side in enumerate((left, right)):
+            rest = rest.join(state.where(first & F.col(f"rivals_{i}")).select(*side), side, "left_anti")
+        rest = rest.select(*candidates.columns)
+
+
 def one_to_one(candidates: DataFrame, left: list[str], right: list[str], order: list[Column],
                save: Save) -> DataFrame:
     """Candidates kept when going through them in order, each side at most once.
@@ -108,20 +169,7 @@ def one_to_one(candidates: DataFrame, left: list[str], right: list[str], order:
     does. Each round keeps all of those and drops what they rule out. `order`
     must tell all candidates apart.
     """
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    rest, kept = candidates, []
-    while True:
-        state = save(rest.withColumn("key", key).select("*", *[
-            (F.min("key").over(Window.partitionBy(*side)) == F.col("key")).alias(name)
-            for side, name in ((left, "first_left"), (right, "first_right"))]).drop("key"))
-        both = F.col("first_left") & F.col("first_right")
-        chosen = state.where(both).select(*candidates.columns)
-        kept.append(chosen)
-        rest = state.where(~both).select(*candidates.columns)
-        if rest.isEmpty():
-            return reduce(DataFrame.unionByName, kept)
-        rest = rest.join(chosen.select(*left), left, "left_anti") \
-            .join(chosen.select(*right), right, "left_anti").select(*candidates.columns)
+    return _settle(candidates, left, right, order, save, F.lit(True))[0]
 
 
 def catalog_matches(quake: DataFrame, network: DataFrame, save: Save) -> DataFrame:
@@ -129,17 +177,55 @@ def catalog_matches(quake: DataFrame, network: DataFrame, save: Save) -> DataFra
 
     Of the candidates, the nearest in time and then in place pair first. Each
     event is in at most one pair, and no two events without a pair are candidates.
+
+    Where many events share a moment and a place, candidates would grow with the
+    square of their number. There only the nearest ones are sought and paired
+    first, and further ones only among the events that are left.
     """
-    network_side = ["network_id", "network_time", "network_lat", "network_lon"]
+    feed_side, network_side = PAIR_SIDES
     order = [F.abs("seconds_apart"), F.col("distance_m"), F.col("feed_id"), *map(F.col, network_side)]
-    return one_to_one(pair_candidates(feed_events(quake), network), ["feed_id"], network_side, order, save)
-
-
-def deduplicated_catalog(quake: DataFrame, network: DataFrame, matches: DataFrame) -> DataFrame:
+    cells = {"cell_km": PAIR_METRES / 40, "cell_seconds": 8 * PAIR_SECONDS}
+    feed = feed_events(quake, save).select(*NETWORK_KEY)
+    placed = in_cells(network.select(*NETWORK_KEY).where("lon IS NOT NULL"), **cells)
+    crowds = save(placed.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select(*CELL))
+    single = placed.join(crowds, CELL, "left_anti").select(*NETWORK_KEY).distinct()
+    candidates = pair_candidates(feed, single, **cells)
+    if crowds.isEmpty():
+        return one_to_one(candidates, feed_side, network_side, order, save)
+
+    network = save(placed.join(crowds, CELL, "left_semi").select(*NETWORK_KEY).distinct())
+    moments = crowds.select(F.explode(F.array(F.col("t") - 1, "t", F.col("t") + 1)).alias("t"))
+    feed = in_cells(feed, **cells).join(moments, "t", "left_semi").select(*NETWORK_KEY)
+    feed = save(in_reached_cells(feed, F.lit(PAIR_METRES / 1000), F.lit(PAIR_SECONDS), **cells)
+                .join(crowds, CELL, "left_semi").select(*NETWORK_KEY).distinct())
+    near_crowd = feed.select(F.col("id").alias("feed_id"), F.lit(True).alias("in_crowd"))
+    kept, rest = _settle(candidates.join(near_crowd, "feed_id", "left"), feed_side, network_side, order, save,
+                         F.col("in_crowd").isNull())
+    kept, rest = [kept.drop("in_crowd")], rest.drop("in_crowd")
+    for seconds in range(PAIR_SECONDS + 1):
+        for metres in CROWD_METRES:
+            # What is nearer is settled, so no event that is left has such a candidate.
+            apart = F.abs("seconds_apart")
+            near = rest.where((apart < seconds) | (apart == seconds) & (F.col("distance_m") <= metres))
+            found = pair_candidates(feed, network, metres, seconds, cell_km=metres / 250,
+                                    cell_seconds=cells["cell_seconds"])
+            pairs = save(one_to_one(near.unionByName(found), feed_side, network_side, order, save))
+            kept.append(pairs)
+            gone = [pairs.select(*[F.col(name).alias(c) for c, name in zip(NETWORK_KEY, side)])
+                    for side in PAIR_SIDES]
+            feed = save(feed.join(gone[0], ["id"], "left_anti"))
+            network = save(network.join(gone[1], NETWORK_KEY, "left_anti"))
+            rest = save(rest.join(pairs, feed_side, "left_anti").join(pairs, network_side, "left_anti")
+                        .select(*pairs.columns))
+    return reduce(DataFrame.unionByName, kept)
+
+
+def deduplicated_catalog(quake: DataFrame, network: DataFrame, matches: DataFrame,
+                         save: Save = _as_is) -> DataFrame:
     """Every shock of both catalogs once: all feed events, and network events without a pair."""
-    paired = matches.select(*[F.col(f"network_{c.removeprefix('date_')}").alias(c) for c in NETWORK_KEY])
+    paired = matches.select(*[F.col(name).alias(c) for c, name in zip(NETWORK_KEY, PAIR_SIDES[1])])
     return reports.unified_catalog(
-        feed_events(quake), network_shocks(network).join(paired, NETWORK_KEY, "left_anti"))
+        feed_events(quake, save), network_shocks(network, save).join(paired, NETWORK_KEY, "left_anti"))
 
 
 def reach_km(mag: Column) -> Column:

@@ -32,7 +32,8 @@ def deduplicated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored catalogs with every shock once."""
     return shocks.deduplicated_catalog(tables.quake_events(spark, data_dir),
                                        tables.network_events(spark, data_dir),
-                                       catalog_matches(spark, data_dir))
+                                       catalog_matches(spark, data_dir),
+                                       _saver(spark, "deduplicated_catalog"))
 
 
 def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,10 @@ def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def uniform_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both catalogs on the feed's magnitude scale; writes the line of each magnitude type."""
     quake, network = tables.quake_events(spark, data_dir), tables.network_events(spark, data_dir)
-    matches = catalog_matches(spark, data_dir)
-    lines = write_snapshot(magnitudes.magnitude_lines(quake, network, matches),
+    matches, save = catalog_matches(spark, data_dir), _saver(spark, "uniform_magnitudes_rows")
+    lines = write_snapshot(magnitudes.magnitude_lines(quake, network, matches, save),
                            f"{run_folder(spark, 'uniform_magnitudes')}/lines")
-    return magnitudes.uniform_magnitudes(shocks.deduplicated_catalog(quake, network, matches), lines)
+    return magnitudes.uniform_magnitudes(shocks.deduplicated_catalog(quake, network, matches, save), lines)
 
 
 def region_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
