@@ -1,6 +1,6 @@
 """From raw documents to training sequences, in five stages.
 
-Documents in no language go, then toxic ones, then all but one of equal and of
+Documents in no one language go, then toxic ones, then all but one of equal and of
 similar texts; what is left is packed. Each stage is written as Parquet in the
 cluster's shared folder and read again by the next, so a lost executor costs at
 most one stage.
@@ -16,7 +16,7 @@ from tremorlake.session import new_run_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose whole text reads as one language."""
     return language.in_a_language(docs)
 
 

@@ -228,6 +228,16 @@ def test_missing_languages_are_filled_in(spark):
     assert {r["doc_id"] for r in bare} == set(range(3, 200, 10)) and {r["lang"] for r in bare} == {None}
 
 
+def test_texts_in_no_one_language_go(spark):
+    """Labelled texts that change language halfway are left out, long ones too."""
+    rng = random.Random(16)
+    own = ["en" if i % 2 else "fr" for i in range(200)]
+    texts = [sentence(rng, ENGLISH if l == "en" else FRENCH, 60) for l in own]
+    texts += [f"{sentence(rng, ENGLISH, n)} {sentence(rng, FRENCH, n)}" for n in (200, 2000)]
+    found = language.in_a_language(documents(spark, texts, [*own, "en", "fr"])).collect()
+    assert {r["doc_id"] for r in found} == set(range(200))
+
+
 def test_toxic_and_poor_texts_are_found(spark):
     rng = random.Random(6)
     texts, labels = [], []

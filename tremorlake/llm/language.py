@@ -25,6 +25,9 @@ WIDTHS = (2, 3, 4)
 CODES = 64
 UNDETERMINED = "und"
 
+# A text whose likeliest language has a lower mean probability is in no one language.
+LEAST_SCORE = 0.65
+
 # Labelled rows per language that training takes at most, and the windows of each.
 TRAIN_ROWS = 400
 TRAIN_WINDOWS = 6
@@ -197,25 +200,28 @@ def classify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
-def in_a_language(docs: DataFrame) -> DataFrame:
-    """The rows of docs whose text is in some language: not null, and with letters.
+def in_a_language(docs: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of docs whose text is in one language, by the network's reading of all of it.
 
-    All columns stay. Rows without `lang` get the language that the network
-    names, after learning from the rows that have one; known ones are kept.
+    Null texts and texts without letters go, and so do noise and mixtures, in
+    which no language reaches the score `least`. The network learns from the rows
+    that have a `lang`; without any, all texts with letters stay. All columns
+    stay; a missing `lang` becomes the language that the network names.
     """
     network = train(docs.where(fold(5) != 0))
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            part = part.filter(pa.array(with_letters(part.column(text))))
+            if network is None:
+                yield part.filter(pa.array(with_letters(part.column(text))))
+                continue
+            names, scores = name_languages(part.column(text), network)
+            told = (names != UNDETERMINED) & (scores >= least)
+            part, names = part.filter(pa.array(told)), names[told]
             missing = part.column(lang).is_null()
-            if network is not None and missing.true_count:
-                names, _ = name_languages(part.column(text).filter(missing), network)
-                named = pc.replace_with_mask(part.column(lang), missing,
-                                             pa.array(names, part.column(lang).type))
-                part = part.set_column(lang, part.schema.field(lang), named)
-            yield part
+            named = pc.if_else(missing, pa.array(names, part.column(lang).type), part.column(lang))
+            yield part.set_column(lang, part.schema.field(lang), named)
 
     return docs.mapInArrow(run, docs.schema)
 
