@@ -10,7 +10,7 @@ import pytest
 from tests.compare import normalise
 from tremorlake import schemas
 from tremorlake.operators import clean
-from tremorlake.plans import loads, regions, stored
+from tremorlake.plans import loads, regions, reports, stored
 from tremorlake.sources import catalog_pages as pages_src
 from tremorlake.sources import tables
 
