@@ -217,7 +217,7 @@ def catalog_matches(quake: DataFrame, network: DataFrame, save: Save) -> DataFra
             network = save(network.join(gone[1], NETWORK_KEY, "left_anti"))
             rest = save(rest.join(pairs, feed_side, "left_anti").join(pairs, network_side, "left_anti")
                         .select(*pairs.columns))
-    return reduce(DataFrame.unionByName, kept)
+    return save(reduce(DataFrame.unionByName, kept))
 
 
 def deduplicated_catalog(quake: DataFrame, network: DataFrame, matches: DataFrame,
