@@ -31,7 +31,7 @@ GROUP_PIECES = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 # Encoded words that one Python worker keeps; beyond it the cache starts anew.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
 
 
 class WordCodes:
