@@ -93,6 +93,24 @@ def test_word_codes_join_to_those_of_whole_texts(odd_texts):
     assert packing.WordCodes(path).encode(texts) == expected
 
 
+def test_plain_words_need_only_the_merges():
+    words = ["Straße,", "ÉTÉ", "naïve...", "it", "It", "ÿ!?", "Çà)", "word-"]
+    path = bpe.vocabulary_path("word_bpe_49k.json")
+    codes = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    encoder = packing.WordCodes(path)
+    whole, sent = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    assert encoder.encode(words) == [np.array(code.ids, "<u4").tobytes() for code in codes]
+    encoder.encode(["it's é\u0301"])
+    assert set(sent) == {"it's", "é\u0301"}
+
+
 def test_decoding_gives_the_text_back(spark, odd_texts):
     rows = bpe.encoding_digests(documents(spark, odd_texts),
                                 bpe.vocabulary_path("byte_bpe_50k.json")).collect()

@@ -7,6 +7,7 @@ leaves the least behind, measured over the three residuals together.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -33,28 +34,59 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Encoded words that one Python worker keeps; beyond it the cache starts anew.
 CACHED_WORDS = 400_000
 
+# Western European letters, then punctuation: two parts that no token joins.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+# The printable character by which byte-level vocabularies write each byte.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+
 
 class WordCodes:
-    """Encodes texts with a vocabulary that drops white space, each distinct word once.
+    """Encodes texts with a lower-case byte-level vocabulary that drops white space, each distinct word once.
 
     In such a vocabulary no token reaches over a blank, so the ids of a text are
-    those of its words in order.
+    those of its words in order. Most new words are letters and perhaps
+    punctuation after them. Their parts need no normalising or splitting, only
+    the vocabulary's merges, which is several times faster.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merged = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
+    def _merge(self, part: str) -> bytes:
+        """Ids of lower-case letters or of punctuation."""
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.merged(part)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        known, others = self.known, []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            letters, end = plain[1].lower(), plain[2]
+            code = known.get(letters) or self._merge(letters)
+            if end:
+                if end not in known:
+                    known[end] = self._merge(end)
+                code += known[end]
+            known[word] = code
+        codes = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update(zip(others, (array("I", code.ids).tobytes() for code in codes)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = list(set().union(*split) - self.known.keys())
-        codes = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update(zip(fresh, (array("I", code.ids).tobytes() for code in codes)))
+        self._learn(set().union(*split) - self.known.keys())
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
