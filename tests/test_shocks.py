@@ -189,3 +189,21 @@ def test_pairs_in_a_crowd_match_a_plain_walk(spark, monkeypatch):
     found = shocks.catalog_matches(quake, local, lambda t: t.localCheckpoint()).collect()
     assert normalise(map(tuple, found)) == normalise(expected)
     assert sum(sizes) < 150 * 130 / 4
+
+
+def test_sequences_write_the_texts_of_events_once(spark):
+    """Three main shocks of different magnitudes with an aftershock each (made up for the test)."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [("usgs", f"{mag}{i}", start + dt.timedelta(hours=i), float(mag), 10.0 * mag, 0.0, "Deep")
+            for mag in (2, 3, 4) for i in (0, 1)]
+    catalog = spark.createDataFrame(rows, "catalog string, id string, date_time timestamp_ntz, mag double, "
+                                          "lat double, lon double, region string")
+    saved = []
+
+    def save(table):
+        saved.append(table.schema.simpleString())
+        return table.localCheckpoint()
+
+    found = shocks.aftershock_sequences(catalog, save).select("id", "events", "aftershocks").collect()
+    assert sorted(map(tuple, found)) == [("20", 2, 1), ("30", 2, 1), ("40", 2, 1)]
+    assert sum("string" in columns for columns in saved) == 1

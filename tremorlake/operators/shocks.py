@@ -82,24 +82,26 @@ def in_reached_cells(sources: DataFrame, km: Column, seconds: Column,
 
 
 def within_reach(sources: DataFrame, events: DataFrame, km: Column, seconds: Column,
-                 cell_km: float, cell_seconds: float) -> DataFrame:
+                 cell_km: float, cell_seconds: float, how: str = "inner") -> DataFrame:
     """All (source, event, distance_m) where the event lies within the source's reach.
 
     km and seconds are expressions over the sources' columns, limits included.
     Space and time are cut into cells. Each event is in one cell and each source
     goes to the cells it can reach, so pairs meet in an equi-join, each once.
     Events without a place or time are in no pair. The cell sizes only decide
-    the amount of work.
+    the amount of work. With how="right", an event that no source reaches comes
+    once, without a source.
     """
     left = in_reached_cells(sources.withColumns({"reach_s": seconds, "reach_m": km * 1000}),
                             km, seconds, cell_km, cell_seconds) \
         .select(F.struct(*sources.columns).alias("source"), "reach_s", "reach_m", *CELL)
-    right = in_cells(events, cell_km, cell_seconds).select(F.struct(*events.columns).alias("event"), *CELL)
+    right = in_cells(events, cell_km, cell_seconds).select(
+        F.struct(*events.columns).alias("event"), *[F.col(c).alias(f"event_{c}") for c in CELL])
     apart = F.abs(_seconds(F.col("event.date_time")) - _seconds(F.col("source.date_time")))
-    return (left.join(right, CELL).where(apart <= F.col("reach_s"))
-            .withColumn("distance_m", great_circle_metres(F.col("source"), F.col("event")))
-            .where(F.col("distance_m") <= F.col("reach_m"))
-            .select("source", "event", "distance_m"))
+    distance = great_circle_metres(F.col("source"), F.col("event"))
+    near = [*[F.col(c) == F.col(f"event_{c}") for c in CELL],
+            apart <= F.col("reach_s"), distance <= F.col("reach_m")]
+    return left.join(right, near, how).select("source", "event", distance.alias("distance_m"))
 
 
 def _first_rows(rows: DataFrame, keys: list[str], greatest: list[str], save: Save) -> DataFrame:
@@ -238,12 +240,12 @@ def reach_days(mag: Column) -> Column:
     return F.pow(F.lit(10.0), F.when(mag >= 6.5, 0.032 * mag + 2.7389).otherwise(0.5409 * mag - 0.547))
 
 
-def _reached(sources: DataFrame, events: DataFrame, top: int) -> DataFrame:
-    """Events within the sources' reach; no source is stronger than `top`."""
+def _reached(sources: DataFrame, events: DataFrame, top: int, how: str = "inner") -> DataFrame:
+    """As `within_reach`, by magnitude; no source is stronger than `top`."""
     mag = F.col("mag")
     return within_reach(sources, events, reach_km(mag), reach_days(mag) * 86_400,
                         cell_km=4 * 10 ** (0.1238 * top + 0.983),
-                        cell_seconds=4 * 86_400 * 10 ** min(0.5409 * top - 0.547, 2.97))
+                        cell_seconds=4 * 86_400 * 10 ** min(0.5409 * top - 0.547, 2.97), how=how)
 
 
 def _main_shocks(pool: DataFrame, top: int, save: Save) -> DataFrame:
@@ -273,27 +275,32 @@ def aftershock_sequences(catalog: DataFrame, save: Save, min_mag: float = 1.0) -
     magnitudes, strongest first: the main shocks of one magnitude are settled
     together, then take their events, and only what is left goes on. So a dense
     swarm leaves with its main shock before its small shocks are compared.
+
+    The events are sorted and numbered once. From then on only their numbers,
+    times, places and magnitudes move, and each magnitude reads the free events
+    once: those that no main shock reaches are free for the next.
     """
-    turn = F.struct((-F.col("mag")).alias("weakness"), "date_time", "catalog", "id", "lat", "lon")
-    free = save(catalog.where((F.col("mag") >= min_mag) & ~F.isnan("mag") & F.col("lon").isNotNull())
-                .select(*EVENT_KEY, "mag", "region").withColumn("turn", turn))
-    found = []
+    events = save(catalog.where((F.col("mag") >= min_mag) & ~F.isnan("mag") & F.col("lon").isNotNull())
+                  .select(*EVENT_KEY, "mag", "region")
+                  .orderBy(-F.col("mag"), "date_time", "catalog", "id", "lat", "lon")
+                  .withColumn("turn", F.monotonically_increasing_id()))
+    free = events.select("turn", "mag", "date_time", "lat", "lon")
+    main = [F.col("source.turn").alias("main"), F.col("source.date_time").alias("main_time")]
+    found = [free.where("false").select("*", F.col("turn").alias("main"), F.col("date_time").alias("main_time"))]
     classes = [r[0] for r in free.select(F.floor("mag").cast("int")).distinct().collect()]
     for whole in sorted(classes, reverse=True):
         mains = save(_main_shocks(free.where(F.floor("mag") == whole), whole + 1, save))
-        owner = F.min_by("source", "source.turn")
-        taken = save(_reached(mains, free, whole + 1).groupBy("event.turn")
-                     .agg(owner.alias("main"), F.first("event").alias("event")))
-        found.append(taken)
-        free = save(free.join(taken.select("turn"), "turn", "left_anti"))
-    if not found:
-        found = [free.select("turn", F.struct(*free.columns).alias("main"),
-                             F.struct(*free.columns).alias("event"))]
-    other = F.col("event.turn") != F.col("main.turn")
-    before = F.col("event.date_time") < F.col("main.date_time")
-    return reduce(DataFrame.unionByName, found).groupBy("main").agg(
+        reached = save(_reached(mains, free, whole + 1, "right").select("event.*", *main))
+        found.append(reached.where("main IS NOT NULL"))
+        free = reached.where("main IS NULL").select(*free.columns)
+    # An event that several main shocks reach belongs to the first of them.
+    members = reduce(DataFrame.unionByName, found).groupBy("turn").agg(
+        F.min("main").alias("main"), F.min_by("main_time", "main").alias("main_time"),
+        F.first("date_time").alias("date_time"), F.first("mag").alias("mag"))
+    other, before = F.col("turn") != F.col("main"), F.col("date_time") < F.col("main_time")
+    sequences = members.groupBy(F.col("main").alias("turn")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(other & before).alias("foreshocks"),
-        F.count_if(other & ~before).alias("aftershocks"), F.max("event.date_time").alias("last_time"),
-        F.max(F.when(other, F.col("event.mag"))).alias("max_other_mag"),
-    ).select(*[f"main.{c}" for c in (*EVENT_KEY, "mag", "region")], "events", "foreshocks",
-             "aftershocks", "last_time", "max_other_mag")
+        F.count_if(other & ~before).alias("aftershocks"), F.max("date_time").alias("last_time"),
+        F.max(F.when(other, F.col("mag"))).alias("max_other_mag"))
+    return events.join(sequences, "turn").select(
+        *EVENT_KEY, "mag", "region", "events", "foreshocks", "aftershocks", "last_time", "max_other_mag")
