@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import normalise
-from tremorlake.operators import shocks, spatial
+from tremorlake.operators import magnitudes, shocks, spatial
 from tremorlake.plans import shocks as jobs
 from tremorlake.sources import placemarks, tables
 
@@ -65,3 +65,10 @@ def test_region_recurrence(spark, sf_dir, name):
     assert found.keys() == {e[0] for e in expected}
     for region, *values in expected:
         assert found[region] == pytest.approx(tuple(values), rel=1e-9)
+
+
+def test_region_recurrence_reads_the_catalog_once(spark, sf_dir):
+    folder = sf_dir("sf0.001")
+    polygons = placemarks.region_polygons(tables.region_placemarks(spark, folder)).localCheckpoint()
+    found = magnitudes.region_recurrence(tables.quake_events(spark, folder), polygons, *jobs.COMPLETE_YEARS)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tremorlake.functions.timefn import ntz
 from tremorlake.operators import shocks, spatial
@@ -62,9 +63,10 @@ def region_recurrence(catalog: DataFrame, polygons: DataFrame, first_year: int,
     # Rounding keeps 8.2 * 10 and the like from falling just below their bin.
     bins = labelled.groupBy("region", F.floor(F.round(F.col("mag") * 10, 6)).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("mag").alias("total"), F.max("mag").alias("top"))
-    fullest = bins.groupBy("region").agg(F.max(F.struct("n", "bin"))["bin"].alias("lowest"))
+    # A window reads the bins once; a join would place every event in its region twice.
+    fullest = F.max(F.struct("n", "bin")).over(Window.partitionBy("region"))["bin"]
     completeness, events_kept = F.col("lowest") / 10, F.sum("n")
-    kept = bins.join(fullest, "region").where(F.col("bin") >= F.col("lowest")) \
+    kept = bins.withColumn("lowest", fullest).where(F.col("bin") >= F.col("lowest")) \
         .groupBy("region", completeness.alias("completeness")).agg(
             events_kept.alias("events"), (F.sum("total") / events_kept).alias("mean"), F.max("top").alias("top"))
     limit, b = F.col("completeness"), F.col("b_value")
